@@ -122,6 +122,12 @@ class TopicModels:
         network = MultilayerPerceptronClassificationModel.load(path + "/network")
         return TopicModels(meta["labels"], EncoderSpec(**meta["encoder"]), network)
 
+    def classify_vectors(self, df: DataFrame, vector_col: str = "vector") -> DataFrame:
+        """Add ``class_index`` and ``category`` for vectors already made by ``self.encoder``."""
+        scored = score(self.network, df.withColumn("features", array_to_vector(F.col(vector_col))))
+        return (scored.withColumnRenamed("prediction", "class_index").drop("features")
+                .withColumn("category", decode(F.col("class_index"), self.labels)))
+
     def classify(self, df: DataFrame, text_col: str = "text", encoder: EncoderSpec | None = None) -> DataFrame:
         """Add ``class_index`` and ``category``; refuses vectors of another encoder."""
         if encoder is not None and not encoder.same_space(self.encoder):

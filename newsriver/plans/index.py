@@ -89,3 +89,59 @@ def source_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_document_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return IX.daily_counts(_index(spark, data_dir), DIMS)
+
+
+# Reference SQL (DuckDB): distinct texts with their lowest doc id and copy count.
+DEDUP_TEXTS_SQL = """
+SELECT text, min(doc_id) AS doc_id, count(*) AS n_copies FROM index_docs GROUP BY text
+"""
+
+# Reference SQL: documents and share per category.
+CATEGORY_SHARE_SQL = """
+SELECT category, count(*) AS n_docs, count(*) / (SELECT count(*) FROM index_docs) AS share
+FROM index_docs GROUP BY category
+"""
+
+# Reference SQL: documents and distinct texts per source name.
+SOURCE_COUNTS_SQL = """
+SELECT source.name AS source_name, count(*) AS n_docs, count(DISTINCT text) AS n_texts
+FROM index_docs GROUP BY source.name
+"""
+
+# Reference SQL: documents per keyword.
+KEYWORD_COUNTS_SQL = """
+WITH k AS (SELECT DISTINCT doc_id, unnest(unique_keywords) AS keyword FROM index_docs)
+SELECT keyword, count(*) AS n_docs FROM k WHERE keyword IS NOT NULL GROUP BY keyword
+"""
+
+# Reference SQL: documents per UTC day and keyword.
+KEYWORD_DAY_COUNTS_SQL = """
+WITH k AS (SELECT DISTINCT doc_id, CAST(timezone('UTC', kafka_timestamp) AS DATE) AS day,
+                  unnest(unique_keywords) AS keyword FROM index_docs)
+SELECT day, keyword, count(*) AS n_docs FROM k WHERE keyword IS NOT NULL GROUP BY day, keyword
+"""
+
+# Reference SQL: signed hashed bag of words in 384 buckets (MD5, first eight hex digits).
+HASHED_BAG_OF_WORDS_SQL = """
+WITH t AS (SELECT doc_id, unnest(regexp_extract_all(lower(text), '[\\p{L}\\p{N}]+')) AS tok FROM index_docs),
+h AS (SELECT doc_id, ('0x' || substr(md5(tok), 1, 8))::BIGINT AS h FROM t),
+s AS (SELECT doc_id, h % 384 AS bucket, sum(CASE WHEN (h // 384) % 2 = 0 THEN 1 ELSE -1 END) AS v, count(*) AS n
+      FROM h GROUP BY doc_id, h % 384)
+SELECT d.doc_id, CAST(coalesce(sum(s.n), 0) AS BIGINT) AS n_tokens,
+       list(CAST(coalesce(s.v, 0) AS FLOAT) ORDER BY g.i) AS vector
+FROM index_docs d CROSS JOIN range(384) g(i) LEFT JOIN s ON s.doc_id = d.doc_id AND s.bucket = g.i
+GROUP BY d.doc_id
+"""
+
+# Reference SQL: the first reject reason of each index document.
+REJECT_REASON_SQL = """
+SELECT doc_id, CASE
+  WHEN vector IS NULL THEN 'vector_missing'
+  WHEN len(vector) <> 384 THEN 'vector_length'
+  WHEN NOT list_bool_and(list_transform(vector, lambda x: x IS NOT NULL AND isfinite(x))) THEN 'vector_invalid'
+  WHEN NOT list_bool_or(list_transform(vector, lambda x: x <> 0)) THEN 'vector_zero'
+  WHEN publishedAt IS NOT NULL AND NOT (regexp_full_match(publishedAt, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?Z?')
+       AND try_strptime(substr(publishedAt, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL) THEN 'bad_date'
+  END AS reject_reason
+FROM index_docs
+"""

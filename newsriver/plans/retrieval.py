@@ -125,3 +125,42 @@ def retrieval_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
         n_q.cast("long").alias("n_queries"),
         F.when(F.col("_n") > 0, found.select(F.count(F.lit(1))).scalar() / F.col("_n")).otherwise(F.lit(1.0))
         .cast("double").alias("recall"))
+
+
+# Reference SQL (DuckDB): exact top three documents per question by cosine.
+COSINE_TOP3_SQL = """
+WITH q AS (SELECT query_id, CAST(vector AS DOUBLE[]) AS v FROM questions
+           WHERE vector IS NOT NULL AND len(vector) = 384
+             AND list_bool_and(list_transform(vector, lambda x: x IS NOT NULL AND isfinite(x)))
+             AND list_bool_or(list_transform(vector, lambda x: x <> 0))),
+d AS (SELECT doc_id, CAST(vector AS DOUBLE[]) AS v FROM index_docs
+      WHERE vector IS NOT NULL AND len(vector) = 384
+        AND list_bool_and(list_transform(vector, lambda x: x IS NOT NULL AND isfinite(x)))
+        AND list_bool_or(list_transform(vector, lambda x: x <> 0))),
+s AS (SELECT q.query_id, d.doc_id,
+             list_inner_product(q.v, d.v) / (sqrt(list_inner_product(q.v, q.v)) * sqrt(list_inner_product(d.v, d.v))) AS score
+      FROM q CROSS JOIN d),
+r AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc_id) AS rank FROM s)
+SELECT query_id, CAST(rank AS INTEGER) AS rank, doc_id, score FROM r WHERE rank <= 3
+"""
+
+# Reference SQL: the conversation so far as role-prefixed lines, per message.
+CHAT_HISTORY_SQL = """
+WITH m AS (SELECT DISTINCT ON (conv_id, turn) conv_id, turn, role, text FROM chat_turns)
+SELECT conv_id, turn,
+       string_agg(role || ': ' || coalesce(text, '') || chr(10), '' ORDER BY turn)
+         OVER (PARTITION BY conv_id ORDER BY turn ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS history
+FROM m
+"""
+
+# Reference SQL: hashed bag of words of each question.
+QUESTION_HASHED_BAG_SQL = """
+WITH t AS (SELECT query_id, unnest(regexp_extract_all(lower(question), '[\\p{L}\\p{N}]+')) AS tok FROM questions),
+h AS (SELECT query_id, ('0x' || substr(md5(tok), 1, 8))::BIGINT AS h FROM t),
+s AS (SELECT query_id, h % 384 AS bucket, sum(CASE WHEN (h // 384) % 2 = 0 THEN 1 ELSE -1 END) AS v, count(*) AS n
+      FROM h GROUP BY query_id, h % 384)
+SELECT d.query_id, CAST(coalesce(sum(s.n), 0) AS BIGINT) AS n_tokens,
+       list(CAST(coalesce(s.v, 0) AS FLOAT) ORDER BY g.i) AS vector
+FROM questions d CROSS JOIN range(384) g(i) LEFT JOIN s ON s.query_id = d.query_id AND s.bucket = g.i
+GROUP BY d.query_id
+"""

@@ -35,10 +35,23 @@ def read_bus(spark: SparkSession, location: str, *, streaming: bool = False, top
         reader = spark.readStream.schema(BUS_RECORD)
         if max_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_per_trigger)
-        return reader.parquet(location)
+        folder, pattern = stream_location(location)
+        if pattern:
+            reader = reader.option("pathGlobFilter", pattern)
+        return reader.parquet(folder)
     return spark.read.schema(BUS_RECORD).parquet(location)
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per bus record: a replayed record repeats ``(topic, partition, offset)``."""
     return records.dropDuplicates(["topic", "partition", "offset"])
+
+
+def stream_location(location: str) -> tuple[str, str | None]:
+    """A file stream watches a folder: a single file is watched through its folder and name."""
+    import os
+
+    local = location[len("file:"):] if location.startswith("file:") else location
+    if "://" not in local and os.path.isfile(local):
+        return os.path.dirname(local), os.path.basename(local)
+    return location, None
