@@ -14,7 +14,7 @@ import json
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsriver.operators.embed import EncoderSpec, encode
@@ -29,23 +29,22 @@ def select_rows(df: DataFrame, categories: list[str] = TOPIC_CATEGORIES) -> Data
     return df.filter(F.col("Category").isin(categories))
 
 
-def with_row_ids(df: DataFrame, cols: list[str], out: str = "id") -> DataFrame:
+def with_row_ids(df: DataFrame, cols: list[str], out: str = "id", chunk: int = 100_000) -> DataFrame:
     """A 64-bit id from the row's content and its copy number among identical rows.
 
-    Identical rows are numbered 0..m-1; which copy gets which number does not
-    matter, so the multiset of ``(row, id)`` is the same under any
-    partitioning.  Copies are counted per input partition first and the
-    partition counts are summed in a small table, so a row repeated a
-    billion times is still numbered by many tasks.
+    Identical rows are counted (a partial aggregate, so even a row repeated
+    a billion times is counted by many tasks) and then regenerated with copy
+    numbers 0..m-1; the id hashes the content with the copy number.  The
+    result depends on the rows alone, never on partitioning.  Large groups
+    are cut into chunks of ``chunk`` copies, spread over tasks before the
+    copies are generated.
     """
-    content = F.xxhash64(*[F.col(c) for c in cols])
-    keyed = df.withColumn("_h", content).withColumn("_blk", F.spark_partition_id())
-    sizes = keyed.groupBy("_h", "_blk").agg(F.count(F.lit(1)).alias("_n"))
-    starts = sizes.select("_h", "_blk", F.coalesce(F.sum("_n").over(
-        Window.partitionBy("_h").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_s"))
-    numbered = keyed.withColumn("_i", F.row_number().over(Window.partitionBy("_h", "_blk").orderBy("_h")) - 1)
-    occ = numbered.join(starts, ["_h", "_blk"]).withColumn("_occ", F.col("_s") + F.col("_i"))
-    return occ.withColumn(out, F.xxhash64(*[F.col(c) for c in cols], F.col("_occ"))).drop("_h", "_blk", "_s", "_i", "_occ")
+    counts = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_m"))
+    chunks = counts.select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("_m") - 1) / chunk))).alias("_c"))
+    spread = chunks.repartition(F.xxhash64(*[F.col(c) for c in cols], F.col("_c")))
+    copies = spread.select("*", F.explode(F.sequence(F.col("_c") * chunk,
+                                                     F.least((F.col("_c") + 1) * chunk, F.col("_m")) - 1)).alias("_occ"))
+    return copies.withColumn(out, F.xxhash64(*[F.col(c) for c in cols], F.col("_occ"))).drop("_m", "_c", "_occ")
 
 
 def uniform(id_col: Column, seed: int, salt: str) -> Column:

@@ -231,8 +231,7 @@ def backlog_pages(backlog: DataFrame, cursor: int = 0, size: int = 10) -> DataFr
         F.ceil(F.col("_n") / size).cast("long").alias("page_no"),
         F.lit(None).cast("long").alias("first_seq"), F.lit(None).cast("long").alias("last_seq"),
         F.lit("no more articles").alias("status"), F.lit("0").alias("totalResults"), F.lit("1").alias("version"),
-        F.array_remove(F.array(F.lit(None).cast(served.schema["articles"].dataType.elementType)), None)
-        .alias("articles"),
+        F.array().cast(served.schema["articles"].dataType).alias("articles"),
     )
     return served.unionByName(end)
 
