@@ -32,7 +32,16 @@ def invalid_reason(vec: Column, dims: int) -> Column:
             .when(~F.exists(vec, lambda x: x != 0), "vector_zero"))
 
 
+def with_each(arr: Column, value: Column, fn) -> Column:
+    """``fn(element, value)`` for every element, evaluating ``value`` once per row.
+
+    A per-row expression written inside a lambda is evaluated again for each
+    element (and Catalyst inlines a precomputed column back into the lambda),
+    so the value is paired with the elements through ``array_repeat``.
+    """
+    return F.zip_with(arr, F.array_repeat(value, F.size(arr)), fn)
+
+
 def unit(vec: Column) -> Column:
     """The vector scaled to length one, as doubles."""
-    n = F.sqrt(squared_norm(vec))
-    return F.transform(vec, lambda x: x.cast("double") / n)
+    return with_each(vec, F.sqrt(squared_norm(vec)), lambda x, n: x.cast("double") / n)

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsriver.functions.vectors import usable
+from newsriver.functions.vectors import unit, usable
 from newsriver.session import ship_package
 
 HITS_SCHEMA = "query_id long, doc_id long, score double"
@@ -110,41 +110,44 @@ def similarity_search(questions: DataFrame, index: DataFrame, k: int = 3, dims:
 
 # --- cells for approximate search ---------------------------------------------------------------
 
-def build_cells(index: DataFrame, dims: int = 384, seed: int = 42, max_iter: int = 40,
+def build_cells(index: DataFrame, dims: int = 384, seed: int = 42, max_iter: int = 20,
                 n_cells: int | None = None):
     """Cluster unit document vectors into ``ceil(sqrt(n))`` cells with k-means.
 
     Returns ``(assignments, centroids)``: ``(doc_id, cell)`` and
-    ``(cell, centroid)``, where a centroid is the mean of its members' unit vectors.
+    ``(cell, centroid)``, where a centroid is the mean of its members' unit
+    vectors.  After k-means every document is assigned once more to the
+    member mean with the highest cosine, so it sits in its nearest cell.
+    Both results are materialized (they are read by every search that
+    follows); they hold one small row per document and per cell.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    docs = usable_vectors(index, "doc_id", "vector", dims)
-    unit = docs.select("doc_id", F.transform("vector", lambda x: x.cast("double") / F.sqrt(
-        F.aggregate("vector", F.lit(0.0), lambda a, y: a + y.cast("double") * y.cast("double")))).alias("unit"))
-    unit = unit.persist()
+    unit = docs_unit(index, dims).persist()
     n = unit.count()
     if n == 0:
-        empty = unit.select("doc_id", F.lit(0).alias("cell")).limit(0)
-        return empty, unit.select(F.lit(0).alias("cell"), F.col("unit").alias("centroid")).limit(0)
+        unit.unpersist()
+        empty = index.sparkSession.createDataFrame([], "doc_id long, cell int")
+        return empty, index.sparkSession.createDataFrame([], "cell int, centroid array<double>")
     c = n_cells or max(1, math.ceil(math.sqrt(n)))
-    km = KMeans(k=c, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="features", predictionCol="cell",
+    km = KMeans(k=c, seed=seed, maxIter=max_iter, tol=1e-4, featuresCol="features", predictionCol="cell",
                 initMode="k-means||")
-    model = km.fit(unit.select("doc_id", array_to_vector("unit").alias("features")))
+    model = km.fit(unit.select(array_to_vector("unit").alias("features")))
     assigned = model.transform(unit.select("doc_id", "unit", array_to_vector("unit").alias("features")))
-    centroids = _mean_centroids(assigned)
-    # One more assignment against member means, so each document sits in its nearest cell.
-    reassigned = nearest_cells(assigned.select("doc_id", F.col("unit").alias("vector")), centroids, 1, "doc_id")
-    final = reassigned.select("doc_id", F.col("cell").cast("int").alias("cell"))
+    means = _mean_centroids(assigned.select("doc_id", "unit", "cell"))
+    final = (nearest_cells(unit.select("doc_id", F.col("unit").alias("vector")), means, 1, "doc_id")
+             .select("doc_id", F.col("cell").cast("int").alias("cell")).persist())
+    final.count()
+    centroids = _mean_centroids(final.join(unit, "doc_id")).persist()
+    centroids.count()
     unit.unpersist()
-    return final, _mean_centroids(final.join(docs_unit(index, dims), "doc_id"))
+    return final, centroids
 
 
 def docs_unit(index: DataFrame, dims: int) -> DataFrame:
-    docs = usable_vectors(index, "doc_id", "vector", dims)
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, y: a + y.cast("double") * y.cast("double")))
-    return docs.select("doc_id", F.transform("vector", lambda x: x.cast("double") / norm).alias("unit"))
+    """``(doc_id, unit)``: usable document vectors scaled to length one, as doubles."""
+    return usable_vectors(index, "doc_id", "vector", dims).select("doc_id", unit(F.col("vector")).alias("unit"))
 
 
 def _mean_centroids(assigned: DataFrame) -> DataFrame:

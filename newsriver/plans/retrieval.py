@@ -98,6 +98,8 @@ def _cells(spark: SparkSession, data_dir: str, save_to: str | None = None):
     path = save_to or work_path(spark, "vector_cells")
     centroids.withColumn("encoder", F.lit("index_docs.vector")).write.mode("overwrite").parquet(path + "/centroids")
     cells.write.mode("overwrite").parquet(path + "/cells")
+    cells.unpersist()
+    centroids.unpersist()
     return spark.read.parquet(path + "/cells"), spark.read.parquet(path + "/centroids").drop("encoder")
 
 
