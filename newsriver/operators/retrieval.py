@@ -69,14 +69,18 @@ def shard_count(n_rows_col, cap: int):
 
 
 def blocked_top_k(queries: DataFrame, docs: DataFrame, k: int, doc_key: str | None = None,
-                  query_keys: DataFrame | None = None, shard_cap: int = 50_000) -> DataFrame:
+                  query_keys: DataFrame | None = None, shard_cap: int = 50_000,
+                  query_cap: int = 20_000) -> DataFrame:
     """Top-``k`` documents per query by cosine, ``(query_id, rank, doc_id, score)``.
 
     ``queries``: ``(query_id, vector)``; ``docs``: ``(doc_id, vector)``.
     Without ``doc_key`` every query meets every document; with it, documents
     are grouped by that column and ``query_keys`` (``query_id, <doc_key>``)
-    says which groups each query probes.  Groups are split into sub-shards of
-    at most ``shard_cap`` documents.
+    says which groups each query probes.  A group is cut into document shards
+    of at most ``shard_cap`` rows and its probing queries into blocks of at
+    most ``query_cap`` rows; each (shard, block) pair is one task, so task
+    memory stays bounded however large either side grows.  Groups no query
+    probes are skipped.
     """
     ship_package(docs.sparkSession)
     if doc_key is None:
@@ -85,14 +89,20 @@ def blocked_top_k(queries: DataFrame, docs: DataFrame, k: int, doc_key: str | No
     else:
         docs = docs.withColumnRenamed(doc_key, "_grp")
         query_keys = query_keys.withColumnRenamed(doc_key, "_grp")
-    sizes = docs.groupBy("_grp").agg(shard_count(F.count(F.lit(1)), shard_cap).alias("_subs"))
-    shards = docs.join(sizes, "_grp").withColumn("_sub", F.pmod(F.xxhash64("doc_id"), F.col("_subs")))
+    doc_sizes = docs.groupBy("_grp").agg(shard_count(F.count(F.lit(1)), shard_cap).alias("_subs"))
+    query_sizes = query_keys.groupBy("_grp").agg(shard_count(F.count(F.lit(1)), query_cap).alias("_qbs"))
+    sizes = doc_sizes.join(query_sizes, "_grp")
+    shards = (docs.join(sizes, "_grp")
+              .withColumn("_sub", F.pmod(F.xxhash64("doc_id"), F.col("_subs")))
+              .select("_grp", "_sub", "doc_id", "vector", F.explode(F.sequence(F.lit(0), F.col("_qbs") - 1)).alias("_qb")))
     probe = (query_keys.join(sizes, "_grp")
-             .select("query_id", "_grp", F.explode(F.sequence(F.lit(0), F.col("_subs") - 1)).alias("_sub"))
+             .withColumn("_qb", F.pmod(F.xxhash64("query_id"), F.col("_qbs")))
+             .select("query_id", "_grp", "_qb", F.explode(F.sequence(F.lit(0), F.col("_subs") - 1)).alias("_sub"))
              .join(queries, "query_id"))
     kernel = _topk_kernel(k)
-    local = (shards.select("_grp", "_sub", "doc_id", "vector").groupBy("_grp", "_sub")
-             .cogroup(probe.select("_grp", "_sub", "query_id", "vector").groupBy("_grp", "_sub"))
+    keys = ["_grp", "_sub", "_qb"]
+    local = (shards.select(*keys, "doc_id", "vector").groupBy(*keys)
+             .cogroup(probe.select(*keys, "query_id", "vector").groupBy(*keys))
              .applyInPandas(kernel, HITS_SCHEMA))
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("doc_id").asc())
     ranked = local.dropDuplicates(["query_id", "doc_id"]).withColumn("rank", F.row_number().over(w)) \
@@ -111,7 +121,7 @@ def similarity_search(questions: DataFrame, index: DataFrame, k: int = 3, dims:
 # --- cells for approximate search ---------------------------------------------------------------
 
 def build_cells(index: DataFrame, dims: int = 384, seed: int = 42, max_iter: int = 20,
-                n_cells: int | None = None):
+                n_cells: int | None = None, train_per_cell: int = 256):
     """Cluster unit document vectors into ``ceil(sqrt(n))`` cells with k-means.
 
     Returns ``(assignments, centroids)``: ``(doc_id, cell)`` and
@@ -133,7 +143,12 @@ def build_cells(index: DataFrame, dims: int = 384, seed: int = 42, max_iter: int
     c = n_cells or max(1, math.ceil(math.sqrt(n)))
     km = KMeans(k=c, seed=seed, maxIter=max_iter, tol=1e-4, featuresCol="features", predictionCol="cell",
                 initMode="k-means||")
-    model = km.fit(unit.select(array_to_vector("unit").alias("features")))
+    # Centroids are fitted on a seeded sample of about ``train_per_cell`` rows per cell;
+    # every document is then assigned in one pass.
+    fraction = min(1.0, train_per_cell * c / n)
+    train = unit if fraction >= 1.0 else unit.filter(
+        F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < int(fraction * 1_000_000))
+    model = km.fit(train.select(array_to_vector("unit").alias("features")))
     assigned = model.transform(unit.select("doc_id", "unit", array_to_vector("unit").alias("features")))
     means = _mean_centroids(assigned.select("doc_id", "unit", "cell"))
     final = (nearest_cells(unit.select("doc_id", F.col("unit").alias("vector")), means, 1, "doc_id")

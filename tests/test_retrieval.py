@@ -21,7 +21,7 @@ def test_blocked_search_matches_numpy(spark):
     d = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(docs)], "doc_id long, vector array<float>")
     q = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(qs)], "query_id long, vector array<float>")
     # A small shard cap spreads the documents over many tasks.
-    got = R.blocked_top_k(q, d, 3, shard_cap=40).collect()
+    got = R.blocked_top_k(q, d, 3, shard_cap=40, query_cap=6).collect()
     dd, qq = docs.astype(np.float64), qs.astype(np.float64)
     sims = (qq @ dd.T) / np.outer(np.linalg.norm(qq, axis=1), np.linalg.norm(dd, axis=1))
     for r in got:
