@@ -105,8 +105,8 @@ def blocked_top_k(queries: DataFrame, docs: DataFrame, k: int, doc_key: str | No
              .cogroup(probe.select(*keys, "query_id", "vector").groupBy(*keys))
              .applyInPandas(kernel, HITS_SCHEMA))
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("doc_id").asc())
-    ranked = local.dropDuplicates(["query_id", "doc_id"]).withColumn("rank", F.row_number().over(w)) \
-        .filter(F.col("rank") <= k)
+    # Each document sits in exactly one shard, so no (query, document) pair repeats.
+    ranked = local.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")
 
 
