@@ -82,6 +82,15 @@ def decode(index: Column, labels: list[str]) -> Column:
                       F.lit(UNKNOWN))
 
 
+def to_features(df: DataFrame, vector_col: str, out: str = "features") -> DataFrame:
+    """An ML vector from a flat ``ARRAY<FLOAT>`` or a nested ``ARRAY<ARRAY<FLOAT>>`` column (flattened)."""
+    dtype = df.schema[vector_col].dataType
+    col = F.col(vector_col)
+    if hasattr(dtype, "elementType") and hasattr(dtype.elementType, "elementType"):
+        col = F.flatten(col)
+    return df.withColumn(out, array_to_vector(col))
+
+
 def features(df: DataFrame, text_col: str, spec: EncoderSpec) -> DataFrame:
     """Add ``features``: the encoder vector of ``text_col`` as an ML vector."""
     return encode(df, text_col, spec, out="_vec").withColumn("features", array_to_vector("_vec")).drop("_vec")

@@ -199,6 +199,23 @@ def fetch_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.count(F.when(F.col("o") == o, 1)).alias(f"n_{o}") for o in ("ok", "http_error", "timeout", "unparseable")])
 
 
+def backlog_refetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backlog articles stored again under a new seq: same URL and content as an earlier row.
+
+    One row per repeated article: url, first and last seq, the number of
+    copies and the first and last fetch dates.  Only bounded aggregates are
+    used, so an article stored a billion times is still one partial row per
+    task.
+    """
+    backlog = _t(spark, data_dir, "backlog")
+    key = F.sha2(F.concat_ws("\u0000", F.coalesce("url", F.lit("")), F.col("content")), 256)
+    grouped = backlog.groupBy(key.alias("_k")).agg(
+        F.any_value("url").alias("url"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
+        F.count(F.lit(1)).alias("n_copies"), F.min("fetch_date").alias("first_fetch_date"),
+        F.max("fetch_date").alias("last_fetch_date"))
+    return grouped.filter(F.col("n_copies") > 1).drop("_k")
+
+
 def write_backlog_by_day(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Persist the backlog partitioned by fetch date and summarize what was written."""
     backlog = _t(spark, data_dir, "backlog")

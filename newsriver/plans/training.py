@@ -58,6 +58,13 @@ def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         C.label_index(F.col("Category"), labels).alias("label"), "Category", "n_rows")
 
 
+def label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct (Category, label) pairs of the sampled rows the classifier is trained on."""
+    f_rows = C.sample_rows(C.with_row_ids(selected(spark, data_dir), ID_COLUMNS), 0.5, 42)
+    labels = C.fit_labels(f_rows)
+    return f_rows.select("Category", C.label_index(F.col("Category"), labels).alias("label")).distinct()
+
+
 @dataclass
 class Fitted:
     labels: list[str]

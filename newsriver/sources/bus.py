@@ -55,3 +55,24 @@ def stream_location(location: str) -> tuple[str, str | None]:
     if "://" not in local and os.path.isfile(local):
         return os.path.dirname(local), os.path.basename(local)
     return location, None
+
+
+def write_bus(records: DataFrame, location: str, *, topic: str | None = None, kafka_servers: str | None = None,
+              checkpoint: str | None = None):
+    """Publish records (a ``value`` column, JSON text) to the bus with no key.
+
+    With ``kafka_servers`` the records go to the Kafka topic (a streaming
+    frame needs ``checkpoint``); otherwise they are appended as
+    newline-delimited JSON to the ``location`` folder.
+    """
+    out = records.select("value")
+    if kafka_servers:
+        if records.isStreaming:
+            return (out.writeStream.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
+                    .option("topic", topic or location).option("checkpointLocation", checkpoint).start())
+        out.write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).option("topic", topic or location).save()
+        return None
+    if records.isStreaming:
+        return out.writeStream.format("text").option("path", location).option("checkpointLocation", checkpoint).start()
+    out.write.mode("append").text(location)
+    return None

@@ -20,3 +20,14 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_p
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
+
+
+def read_training_csv(spark: SparkSession, path: str, schema=None, multi_line: bool = True) -> DataFrame:
+    """Read a labelled-text CSV export with a header.
+
+    Types are inferred unless ``schema`` is given; ``multiLine`` keeps texts
+    with embedded newlines in one record.
+    """
+    reader = spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"')
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)
