@@ -128,8 +128,7 @@ def serve_next_page(spark: SparkSession, backlog: DataFrame, cursor_path: str, d
 def accept_uploads(spark: SparkSession, data_dir: str, rejected_path: str | None = None) -> DataFrame:
     """Accepted manual submissions as articles; rejections are kept with the missing field names."""
     accepted, rejected = FD.accept_uploads(_t(spark, data_dir, "uploads"))
-    if rejected_path:
-        sinks.append_rows(rejected, rejected_path)
+    sinks.append_rows(rejected, rejected_path or work_path(spark, "uploads_rejected"))
     return accepted.select("upload_id", *ARTICLE_FIELDS)
 
 

@@ -65,3 +65,8 @@ def test_model_round_trip_and_accuracy(spark, sf001, tmp_path):
     from newsriver.operators.embed import HASHING
     with pytest.raises(ValueError):
         loaded.classify(f.test, "Text", encoder=HASHING)
+
+
+def test_to_features_flattens_nested(spark):
+    df = spark.createDataFrame([([[1.0, 2.0], [3.0]],)], "v array<array<float>>")
+    assert C.to_features(df, "v").first().features.toArray().tolist() == [1.0, 2.0, 3.0]

@@ -118,3 +118,30 @@ def test_envelope_records_json(spark):
     rows = {r.key: r for r in FD.envelopes_to_records(env, ["key"]).collect()}
     assert json.loads(rows["k"].value)["articles"] == {"url": None, "content": "x"}
     assert json.loads(rows["e"].value)["articles"] == [] and rows["e"].article_pos is None
+
+
+def test_refetch_report_and_csv_round_trip(spark, sf001, tmp_path):
+    from collections import defaultdict
+
+    from newsriver.plans import feeds as PF
+    from newsriver.sources.tables import read_training_csv
+
+    groups = defaultdict(list)
+    for r in spark.read.parquet(f"{sf001}/backlog.parquet").collect():
+        groups[(r.url, r.content)].append(r.seq)
+    expected = {(k[0], min(v), max(v), len(v)) for k, v in groups.items() if len(v) > 1}
+    got = {(r.url, r.first_seq, r.last_seq, r.n_copies) for r in PF.backlog_refetch_report(spark, sf001).collect()}
+    assert got == expected
+    texts = spark.read.parquet(f"{sf001}/training_texts.parquet")
+    (texts.write.option("header", True).option("escape", '"').option("quoteAll", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(str(tmp_path / "csv")))
+    back = read_training_csv(spark, str(tmp_path / "csv"), schema=texts.schema)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, texts.collect()), key=repr)
+
+
+def test_write_bus_folder(spark, tmp_path):
+    from newsriver.sources.bus import write_bus
+
+    df = spark.createDataFrame([('{"a":1}',), ('{"b":null}',)], "value string")
+    write_bus(df, str(tmp_path / "bus"))
+    assert sorted(r.value for r in spark.read.text(str(tmp_path / "bus")).collect()) == ['{"a":1}', '{"b":null}']

@@ -69,3 +69,16 @@ def test_chat_history(spark):
                                   (1, 2, "user", "yo")], "conv_id long, turn long, role string, text string")
     got = {r.turn: r.history for r in R.chat_history(msgs).collect()}
     assert got == {0: "user: hi\n", 1: "user: hi\nassistant: \n", 2: "user: hi\nassistant: \nuser: yo\n"}
+
+
+def test_answer_prompts_stream_matches_batch(spark, sf001, tmp_path):
+    from newsriver.plans import retrieval as PR
+    from newsriver.sources.tables import read_table_stream
+
+    batch = {r.query_id: (r.doc_ids, r.prompt) for r in PR.build_answer_prompts(spark, sf001).collect()}
+    stream = read_table_stream(spark, sf001, "questions")
+    index = spark.read.parquet(f"{sf001}/index_docs.parquet")
+    q = PR.answer_prompts_stream(spark, stream, index, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    q.awaitTermination()
+    got = {r.query_id: (r.doc_ids, r.prompt) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert got == batch
