@@ -241,3 +241,51 @@ def test_sentences_and_term_features(spark, data_root, folder):
     for key, (tf, cap, ss, nds, first) in expected.items():
         r = feats[key]
         assert (r.tf, r.tf_capitalized, r.n_sentences, r.n_doc_sentences, r.first_pos) == (tf, cap, len(ss), nds, first)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_hourly_counts_and_stream_dedup(spark, data_root, folder):
+    from newsriver.plans import enrich
+
+    data = f"{data_root}/{folder}"
+    arts = _articles(spark, data)
+    expected = Counter()
+    for p, o, i, a, ts in arts:
+        src = a.get("source")
+        name = src.get("name") if isinstance(src, dict) else None
+        expected[(ts.astimezone(timezone.utc).replace(minute=0, second=0, microsecond=0, tzinfo=None), name)] += 1
+    got = {(r.hour_start.replace(tzinfo=None), r.source_name): r.n_articles
+           for r in enrich.hourly_source_counts_stream(spark, data).collect()}
+    assert got == dict(expected)
+    carriers = {(p, o, i): a.get("content") for p, o, i, a, ts in arts}
+    texts = {c for c in carriers.values() if c is not None}
+    rows = enrich.stream_dedup_texts(spark, data).collect()
+    assert sorted(r.text for r in rows) == sorted(texts)
+    assert all(carriers[(r.partition, r.offset, r.article_pos)] == r.text for r in rows)
+
+
+def test_stream_and_backfill_index_the_same_texts(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from newsriver.plans import enrich
+
+    data = f"{data_root}/sf0.01"
+    backfill = enrich.enrich_articles_backfill(spark, data)
+    stream = enrich.enrich_articles_stream(spark, data)
+    texts = {c for p, o, i, a, ts in _articles(spark, data) if (c := a.get("content")) is not None}
+    for idx in (backfill, stream):
+        rows = idx.collect()
+        assert sorted(r.text for r in rows) == sorted(texts)
+        for r in rows:
+            assert r.page_content == r.text == r.metadata["text"]
+            assert len(r.vector) == 384 and any(r.vector)
+            assert len(r.unique_keywords) <= 6 and len(set(r.unique_keywords)) == len(r.unique_keywords)
+            assert all(k.lower() in r.text.lower() for k in r.unique_keywords)
+    earliest = {}
+    for p, o, i, a, ts in _articles(spark, data):
+        c = a.get("content")
+        if c is not None and (c not in earliest or (ts, p, o, i) < earliest[c][0]):
+            earliest[c] = ((ts, p, o, i), a.get("url"))
+    assert {r.text: r.url for r in backfill.collect()} == {t: v[1] for t, v in earliest.items()}
+    same = backfill.select("text", F.col("vector").alias("v1")).join(stream.select("text", F.col("vector").alias("v2")), "text")
+    assert same.filter(F.col("v1") != F.col("v2")).count() == 0
