@@ -36,3 +36,13 @@ def read_training_csv(spark: SparkSession, path: str, schema=None, multi_line: b
     reader = spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"')
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
+
+
+def read_backlog(spark: SparkSession, path: str) -> DataFrame:
+    """The stored backlog (``seq``, the eight article columns, ``fetch_date``), or an empty table of that shape."""
+    from newsriver.schemas import BACKLOG
+
+    try:
+        return spark.read.schema(BACKLOG).parquet(path)
+    except Exception:
+        return spark.createDataFrame([], BACKLOG)

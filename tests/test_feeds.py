@@ -145,3 +145,11 @@ def test_write_bus_folder(spark, tmp_path):
     df = spark.createDataFrame([('{"a":1}',), ('{"b":null}',)], "value string")
     write_bus(df, str(tmp_path / "bus"))
     assert sorted(r.value for r in spark.read.text(str(tmp_path / "bus")).collect()) == ['{"a":1}', '{"b":null}']
+
+
+def test_read_backlog_missing_is_empty(spark, tmp_path):
+    from newsriver.schemas import BACKLOG
+    from newsriver.sources.tables import read_backlog
+
+    df = read_backlog(spark, str(tmp_path / "none"))
+    assert df.count() == 0 and df.schema == BACKLOG
