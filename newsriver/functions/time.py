@@ -30,11 +30,6 @@ def parse_iso(text: Column) -> Column:
     return F.when(text.rlike(ISO_TEXT), parsed)
 
 
-def epoch_seconds(ts: Column) -> Column:
-    """Seconds since the epoch with microseconds as the fraction."""
-    return F.unix_micros(ts) / F.lit(1_000_000.0)
-
-
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds, exact to the microsecond."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
