@@ -153,3 +153,26 @@ def test_read_backlog_missing_is_empty(spark, tmp_path):
 
     df = read_backlog(spark, str(tmp_path / "none"))
     assert df.count() == 0 and df.schema == BACKLOG
+
+
+def test_cursor_saved_only_after_delivery(spark, tmp_path):
+    from newsriver.plans.feeds import serve_next_page
+
+    backlog = _backlog(spark, 25)
+    cursor = str(tmp_path / "cursor")
+    delivered = []
+    serve_next_page(spark, backlog, cursor, delivered.append)
+
+    def failing(envelope):
+        raise RuntimeError("delivery failed")
+
+    try:
+        serve_next_page(spark, backlog, cursor, failing)
+    except RuntimeError:
+        pass
+    # The failed page is served again after a restart, then the rest follow.
+    for _ in range(3):
+        serve_next_page(spark, backlog, cursor, delivered.append)
+    assert [len(e["articles"]) for e in delivered] == [10, 10, 5, 0]
+    assert [e["first_seq"] for e in delivered[:3]] == [0, 10, 20]
+    assert delivered[-1]["status"] == "no more articles"

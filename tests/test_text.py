@@ -12,6 +12,7 @@ def one(spark, text):
 
 
 def test_tokens_split_edge_marks(spark):
+    # Made-up text exercising edge marks, inner marks and runs of periods.
     df = one(spark, "((Hello, world!)) e.g. a(b)c ...  end.")
     toks = [r.token for r in TX.token_table(df).orderBy("pos").collect()]
     assert toks == ["(", "(", "Hello", ",", "world", "!", ")", ")", "e.g", ".", "a(b)c", ".", ".", ".", "end", "."]
@@ -40,6 +41,7 @@ def test_tokens_match_brute_force(spark, data_root):
 
 
 def test_sentences_and_abbreviations(spark):
+    # Made-up text with abbreviations, runs of marks and a missing final period.
     text = "Dr. Smith met Mr. Jones vs. the rest. Wait... what?! See e.g. this.Tail without end "
     got = [r.sentence for r in TX.sentence_table(one(spark, text)).orderBy("sent_no").collect()]
     assert got == ["Dr. Smith met Mr. Jones vs. the rest.", "Wait...", "what?!", "See e.g. this.Tail without end"]
@@ -65,6 +67,7 @@ def test_keywords_properties(spark, data_root):
 
 
 def test_keywords_prefer_repeated_content_terms(spark):
+    # Made-up article text about one repeated topic.
     text = ("Quantum processors scale. The quantum processor team reported quantum error rates. "
             "Engineers said quantum processors need cooling. The weather was mild.")
     kws = TX.keywords(one(spark, text)).first().keywords
