@@ -146,11 +146,13 @@ def train_topic_classifier(spark: SparkSession, data_dir: str, path: str | None
     f.test.select("id", "Text", "label", "prediction").write.mode("overwrite").parquet(path + "/test_predictions")
     f.sampled.withColumn("label", C.label_index(F.col("Category"), f.labels)).groupBy("label", "Category") \
         .count().write.mode("overwrite").parquet(path + "/label_counts")
-    counts = f.n_selected.agg(F.count(F.lit(1)).alias("n_selected")).crossJoin(
-        f.sampled.agg(F.count(F.lit(1)).alias("n_sampled"))).crossJoin(
-        f.train.agg(F.count(F.lit(1)).alias("n_train"))).crossJoin(
-        f.test.agg(F.count(F.lit(1)).alias("n_test"),
-                   F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")))
+    def n(df: DataFrame):
+        return df.select(F.count(F.lit(1))).scalar()
+
+    counts = f.test.agg(F.count(F.lit(1)).alias("n_test"),
+                        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")).select(
+        n(f.n_selected).alias("n_selected"), n(f.sampled).alias("n_sampled"), n(f.train).alias("n_train"),
+        "n_test", "accuracy")
     return counts.select("n_selected", "n_sampled", "n_train", "n_test",
                          F.array(*[F.lit(x) for x in f.labels]).alias("labels"), "accuracy")
 
