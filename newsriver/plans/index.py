@@ -83,6 +83,11 @@ def category_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     return IX.category_facet(_index(spark, data_dir))
 
 
+def source_category_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents per source and topic category, with each category's share of its source."""
+    return IX.source_category_facet(_index(spark, data_dir))
+
+
 def source_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     return IX.source_facet(_index(spark, data_dir))
 
@@ -145,3 +150,9 @@ SELECT doc_id, CASE
   END AS reject_reason
 FROM index_docs
 """
+
+# Reference SQL: documents per (source, category) and the category's share of its source.
+SOURCE_CATEGORY_SQL = """
+WITH c AS (SELECT source.name AS source_name, category, count(*) AS n_docs FROM index_docs GROUP BY ALL)
+SELECT source_name, category, n_docs, n_docs / sum(n_docs) OVER (PARTITION BY source_name) AS share_of_source FROM c
+"""

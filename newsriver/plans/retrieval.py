@@ -82,6 +82,27 @@ def answer_questions(spark: SparkSession, data_dir: str, client: ChatModel | Non
     return prompts.join(answers, "query_id", "left").select("query_id", "doc_ids", "prompt", "answer", "error")
 
 
+def weak_retrieval_report(spark: SparkSession, data_dir: str, min_score: float | None = None,
+                          quantile: float = 0.05) -> DataFrame:
+    """Questions the index serves poorly: no usable vector, or a weak best match.
+
+    A best match is weak when its cosine is below ``min_score``, or, without
+    one, below the ``quantile`` of all questions' best scores (cosine levels
+    depend on the encoder, so the default cut is relative).  One row per such
+    question: query_id, reason (``no_vector`` or ``low_score``), best_score
+    and the question text.
+    """
+    questions, index = _t(spark, data_dir, "questions"), _t(spark, data_dir, "index_docs")
+    best = R.similarity_search(questions, index, k=1, dims=DIMS).select("query_id", F.col("score").alias("best_score"))
+    cut = F.lit(min_score) if min_score is not None else \
+        best.select(F.percentile_approx("best_score", quantile, 10000)).scalar()
+    joined = questions.select("query_id", "question").join(best, "query_id", "left")
+    reason = (F.when(F.col("best_score").isNull(), "no_vector")
+              .when(F.col("best_score") < cut, "low_score"))
+    return joined.select("query_id", reason.alias("reason"), "best_score", "question") \
+        .filter(F.col("reason").isNotNull())
+
+
 def embed_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question texts embedded with the offline hashing encoder used for documents."""
     q = _t(spark, data_dir, "questions").select("query_id", "question")

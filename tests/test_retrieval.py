@@ -82,3 +82,15 @@ def test_answer_prompts_stream_matches_batch(spark, sf001, tmp_path):
     q.awaitTermination()
     got = {r.query_id: (r.doc_ids, r.prompt) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
     assert got == batch
+
+
+def test_weak_retrieval_report(spark, sf001):
+    from newsriver.plans import retrieval as PR
+
+    rows = PR.weak_retrieval_report(spark, sf001, min_score=0.3).collect()
+    q = spark.read.parquet(f"{sf001}/questions.parquet")
+    usable = {r.query_id for r in R.usable_vectors(q, "query_id", "vector", 384).collect()}
+    best = {r.query_id: r.score for r in R.similarity_search(q, spark.read.parquet(f"{sf001}/index_docs.parquet"), k=1).collect()}
+    expected = {i: "no_vector" for i in {r.query_id for r in q.collect()} - usable}
+    expected.update({i: "low_score" for i, s in best.items() if s < 0.3})
+    assert {r.query_id: r.reason for r in rows} == expected
