@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from newsriver.operators import embed as E
 from newsriver.operators import index as IX
 from newsriver.operators import text as TX
-from newsriver.schemas import INDEX_DOCUMENT
-from newsriver.session import use_utc, work_path
+from newsriver.session import use_utc
 from newsriver.sources.index import ensure_index, write_validated
 from newsriver.sources.tables import read_table
 

@@ -176,3 +176,14 @@ def test_cursor_saved_only_after_delivery(spark, tmp_path):
     assert [len(e["articles"]) for e in delivered] == [10, 10, 5, 0]
     assert [e["first_seq"] for e in delivered[:3]] == [0, 10, 20]
     assert delivered[-1]["status"] == "no more articles"
+
+
+def test_pack_envelopes_orders_articles(spark):
+    rows = [(1, 1, f"u{p}", T0) for p in (2, 0, 1)] + [(2, 0, "v", T0)]
+    df = spark.createDataFrame(rows, "k long, pos int, url string, ts timestamp")
+    for c in ["publishedAt", "description", "title", "urlToImage", "content", "author"]:
+        df = df.withColumn(c, F.lit(None).cast("string"))
+    df = df.withColumn("source", F.struct(F.lit("s").alias("name"), F.lit(None).cast("string").alias("id")))
+    env = {r.k: r for r in FD.pack_envelopes(df, "k", "pos", F.col("ts")).collect()}
+    assert [a.url for a in env[1].articles] == ["u0", "u1", "u2"] and env[1].totalResults == "3"
+    assert env[2].status == "ok" and env[2].version == "1"

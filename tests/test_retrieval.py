@@ -94,3 +94,11 @@ def test_weak_retrieval_report(spark, sf001):
     expected = {i: "no_vector" for i in {r.query_id for r in q.collect()} - usable}
     expected.update({i: "low_score" for i, s in best.items() if s < 0.3})
     assert {r.query_id: r.reason for r in rows} == expected
+
+
+def test_dot_and_unit(spark):
+    from newsriver.functions.vectors import dot, unit
+
+    df = spark.createDataFrame([([3.0, 4.0], [1.0, 2.0])], "a array<float>, b array<float>")
+    r = df.select(dot(F.col("a"), F.col("b")).alias("d"), unit(F.col("a")).alias("u")).first()
+    assert r.d == 11.0 and [round(x, 6) for x in r.u] == [0.6, 0.8]
