@@ -289,3 +289,36 @@ def test_stream_and_backfill_index_the_same_texts(spark, data_root):
     assert {r.text: r.url for r in backfill.collect()} == {t: v[1] for t, v in earliest.items()}
     same = backfill.select("text", F.col("vector").alias("v1")).join(stream.select("text", F.col("vector").alias("v2")), "text")
     assert same.filter(F.col("v1") != F.col("v2")).count() == 0
+
+
+def test_upsert_loaded_in(spark, data_root):
+    from newsriver.plans import enrich
+
+    data = f"{data_root}/sf0.01"
+    cut = datetime(2024, 7, 1)
+    first = {}
+    for p, o, i, a, ts in _articles(spark, data):
+        c = a.get("content")
+        if c is not None:
+            first[c] = first.get(c, False) or ts.replace(tzinfo=None) < cut
+    rows = enrich.upsert_index_documents(spark, data).collect()
+    assert sorted(r.text for r in rows) == sorted(first)
+    import hashlib
+    for r in rows:
+        assert r.loaded_in == ("initial" if first[r.text] else "increment")
+        assert r.doc_key == hashlib.sha256(r.text.encode("utf-8")).hexdigest()
+
+
+def test_backlog_by_day_rewrite_keeps_one_copy(spark, data_root, tmp_path):
+    from newsriver.sources.sinks import write_partitioned
+
+    backlog = spark.read.parquet(f"{data_root}/sf0.01/backlog.parquet")
+    path = str(tmp_path / "backlog")
+    older = backlog.filter("fetch_date < date'2024-07-01'")
+    write_partitioned(backlog, path, "fetch_date")
+    write_partitioned(backlog.filter("fetch_date >= date'2024-07-01'"), path, "fetch_date")
+    back = spark.read.parquet(path)
+    assert back.count() == backlog.count()
+    assert back.filter("fetch_date < date'2024-07-01'").count() == older.count()
+    cols = backlog.columns
+    assert sorted(map(tuple, back.select(*cols).collect()), key=repr) == sorted(map(tuple, backlog.collect()), key=repr)
