@@ -218,7 +218,7 @@ def backlog_pages(backlog: DataFrame, cursor: int = 0, size: int = 10) -> DataFr
     numbered = with_position(backlog, "seq", "_pos").filter(F.col("_pos") >= cursor)
     paged = numbered.withColumn("page_no", F.floor((F.col("_pos") - cursor) / size).cast("long"))
     pages = paged.groupBy("page_no").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("seq"), article_struct().alias("a")))).alias("_rows"),
+        F.sort_array(F.collect_list(F.struct(F.col("seq"), article_struct().alias("a")))).alias("_rows"),
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
     )
     served = pages.select(
@@ -256,12 +256,17 @@ def envelopes_to_records(envelopes: DataFrame, keys: list[str]) -> DataFrame:
     return exploded.select(*keys, F.col("article_pos").cast("int").alias("article_pos"), value.alias("value"))
 
 
-def pack_envelopes(articles: DataFrame, key: str, pos: str, stamp: Column) -> DataFrame:
-    """Pack the articles of each ``key`` into one envelope ordered by ``pos``."""
-    grouped = articles.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct(F.col(pos), article_struct().alias("a")))).alias("_rows"),
+def pack_envelopes(articles: DataFrame, key: str, pos: str, stamp: Column, max_articles: int = 10) -> DataFrame:
+    """Pack the articles of each ``key`` into envelopes of at most ``max_articles``, ordered by ``pos``.
+
+    ``part`` numbers a key's envelopes (0, 1, ...); ``pos`` must be dense
+    (0..n-1) within a key.  Each group holds at most one page of articles.
+    """
+    paged = articles.withColumn("part", F.floor(F.col(pos) / max_articles).cast("long"))
+    grouped = paged.groupBy(key, "part").agg(
+        F.sort_array(F.collect_list(F.struct(F.col(pos), article_struct().alias("a")))).alias("_rows"),
         F.max(stamp).alias("stamp"))
     return grouped.select(
-        key, "stamp", F.lit("1").alias("version"), F.lit("ok").alias("status"),
+        key, "part", "stamp", F.lit("1").alias("version"), F.lit("ok").alias("status"),
         F.size("_rows").cast("string").alias("totalResults"),
         F.transform("_rows", lambda r: r["a"]).alias("articles"))

@@ -230,7 +230,7 @@ def build_context(questions: DataFrame, hits: DataFrame, index: DataFrame, sep:
     """Per question: retrieved texts in rank order joined by ``sep`` (``""`` without hits) and ``n_docs``."""
     texts = hits.join(index.select("doc_id", "text"), "doc_id")
     per_q = texts.groupBy("query_id").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "doc_id", "text"))).alias("_hits"))
+        F.sort_array(F.collect_list(F.struct("rank", "doc_id", "text"))).alias("_hits"))
     joined = questions.select("query_id").join(per_q, "query_id", "left")
     return joined.select(
         "query_id",

@@ -179,7 +179,7 @@ def test_cursor_saved_only_after_delivery(spark, tmp_path):
 
 
 def test_pack_envelopes_orders_articles(spark):
-    rows = [(1, 1, f"u{p}", T0) for p in (2, 0, 1)] + [(2, 0, "v", T0)]
+    rows = [(1, p, f"u{p}", T0) for p in (2, 0, 1)] + [(2, 0, "v", T0)]
     df = spark.createDataFrame(rows, "k long, pos int, url string, ts timestamp")
     for c in ["publishedAt", "description", "title", "urlToImage", "content", "author"]:
         df = df.withColumn(c, F.lit(None).cast("string"))
