@@ -225,7 +225,7 @@ def write_backlog_by_day(spark: SparkSession, data_dir: str, path: str | None =
         F.count(F.lit(1)).alias("n_rows"), F.min("seq").alias("min_seq"), F.max("seq").alias("max_seq"))
 
 
-# Reference SQL (DuckDB, tables as views): each Atom poll's term by rotation.
+# Equivalent SQL (DuckDB, tables as views): each Atom poll's term by rotation.
 TERM_ROTATION_SQL = """
 WITH n AS (SELECT count(*) AS n FROM search_terms),
 atom AS (SELECT r.request_id, CAST(((r.tick % n.n) + n.n) % n.n AS INTEGER) AS position
@@ -235,7 +235,7 @@ SELECT a.request_id, a.position, t.term, 'all:' || t.term AS search_query,
 FROM atom a JOIN search_terms t ON t.position = a.position
 """
 
-# Reference SQL: one due news fetch per feed and UTC day not yet in the ledger.
+# Equivalent SQL: one due news fetch per feed and UTC day not yet in the ledger.
 DUE_FETCHES_SQL = """
 WITH news AS (SELECT request_id, feed, requested_at, CAST(timezone('UTC', requested_at) AS DATE) AS fetch_date
               FROM feed_requests WHERE feed <> 'atom_search'),
@@ -245,12 +245,12 @@ SELECT feed, fetch_date, request_id, n_requests FROM ranked r
 WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM fetch_ledger l WHERE l.feed = r.feed AND l.fetch_date = r.fetch_date)
 """
 
-# Reference SQL: rows and seq range per fetch date of the backlog.
+# Equivalent SQL: rows and seq range per fetch date of the backlog.
 BACKLOG_BY_DAY_SQL = """
 SELECT fetch_date, count(*) AS n_rows, min(seq) AS min_seq, max(seq) AS max_seq FROM backlog GROUP BY fetch_date
 """
 
-# Reference SQL: accepted uploads as articles.
+# Equivalent SQL: accepted uploads as articles.
 ACCEPTED_UPLOADS_SQL = """
 SELECT upload_id, CAST(NULL AS VARCHAR) AS url,
        CASE WHEN microsecond(timezone('UTC', received_at)) % 1000000 = 0

@@ -95,37 +95,37 @@ def daily_document_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return IX.daily_counts(_index(spark, data_dir), DIMS)
 
 
-# Reference SQL (DuckDB): distinct texts with their lowest doc id and copy count.
+# Equivalent SQL (DuckDB): distinct texts with their lowest doc id and copy count.
 DEDUP_TEXTS_SQL = """
 SELECT text, min(doc_id) AS doc_id, count(*) AS n_copies FROM index_docs GROUP BY text
 """
 
-# Reference SQL: documents and share per category.
+# Equivalent SQL: documents and share per category.
 CATEGORY_SHARE_SQL = """
 SELECT category, count(*) AS n_docs, count(*) / (SELECT count(*) FROM index_docs) AS share
 FROM index_docs GROUP BY category
 """
 
-# Reference SQL: documents and distinct texts per source name.
+# Equivalent SQL: documents and distinct texts per source name.
 SOURCE_COUNTS_SQL = """
 SELECT source.name AS source_name, count(*) AS n_docs, count(DISTINCT text) AS n_texts
 FROM index_docs GROUP BY source.name
 """
 
-# Reference SQL: documents per keyword.
+# Equivalent SQL: documents per keyword.
 KEYWORD_COUNTS_SQL = """
 WITH k AS (SELECT DISTINCT doc_id, unnest(unique_keywords) AS keyword FROM index_docs)
 SELECT keyword, count(*) AS n_docs FROM k WHERE keyword IS NOT NULL GROUP BY keyword
 """
 
-# Reference SQL: documents per UTC day and keyword.
+# Equivalent SQL: documents per UTC day and keyword.
 KEYWORD_DAY_COUNTS_SQL = """
 WITH k AS (SELECT DISTINCT doc_id, CAST(timezone('UTC', kafka_timestamp) AS DATE) AS day,
                   unnest(unique_keywords) AS keyword FROM index_docs)
 SELECT day, keyword, count(*) AS n_docs FROM k WHERE keyword IS NOT NULL GROUP BY day, keyword
 """
 
-# Reference SQL: signed hashed bag of words in 384 buckets (MD5, first eight hex digits).
+# Equivalent SQL: signed hashed bag of words in 384 buckets (MD5, first eight hex digits).
 HASHED_BAG_OF_WORDS_SQL = """
 WITH t AS (SELECT doc_id, unnest(regexp_extract_all(lower(text), '[\\p{L}\\p{N}]+')) AS tok FROM index_docs),
 h AS (SELECT doc_id, ('0x' || substr(md5(tok), 1, 8))::BIGINT AS h FROM t),
@@ -137,7 +137,7 @@ FROM index_docs d CROSS JOIN range(384) g(i) LEFT JOIN s ON s.doc_id = d.doc_id
 GROUP BY d.doc_id
 """
 
-# Reference SQL: the first reject reason of each index document.
+# Equivalent SQL: the first reject reason of each index document.
 REJECT_REASON_SQL = """
 SELECT doc_id, CASE
   WHEN vector IS NULL THEN 'vector_missing'
@@ -150,7 +150,7 @@ SELECT doc_id, CASE
 FROM index_docs
 """
 
-# Reference SQL: documents per (source, category) and the category's share of its source.
+# Equivalent SQL: documents per (source, category) and the category's share of its source.
 SOURCE_CATEGORY_SQL = """
 WITH c AS (SELECT source.name AS source_name, category, count(*) AS n_docs FROM index_docs GROUP BY ALL)
 SELECT source_name, category, n_docs, n_docs / sum(n_docs) OVER (PARTITION BY source_name) AS share_of_source FROM c

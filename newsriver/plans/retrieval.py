@@ -150,7 +150,7 @@ def retrieval_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .cast("double").alias("recall"))
 
 
-# Reference SQL (DuckDB): exact top three documents per question by cosine.
+# Equivalent SQL (DuckDB): exact top three documents per question by cosine.
 COSINE_TOP3_SQL = """
 WITH q AS (SELECT query_id, CAST(vector AS DOUBLE[]) AS v FROM questions
            WHERE vector IS NOT NULL AND len(vector) = 384
@@ -167,7 +167,7 @@ r AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, do
 SELECT query_id, CAST(rank AS INTEGER) AS rank, doc_id, score FROM r WHERE rank <= 3
 """
 
-# Reference SQL: the conversation so far as role-prefixed lines, per message.
+# Equivalent SQL: the conversation so far as role-prefixed lines, per message.
 CHAT_HISTORY_SQL = """
 WITH m AS (SELECT DISTINCT ON (conv_id, turn) conv_id, turn, role, text FROM chat_turns)
 SELECT conv_id, turn,
@@ -176,7 +176,7 @@ SELECT conv_id, turn,
 FROM m
 """
 
-# Reference SQL: hashed bag of words of each question.
+# Equivalent SQL: hashed bag of words of each question.
 QUESTION_HASHED_BAG_SQL = """
 WITH t AS (SELECT query_id, unnest(regexp_extract_all(lower(question), '[\\p{L}\\p{N}]+')) AS tok FROM questions),
 h AS (SELECT query_id, ('0x' || substr(md5(tok), 1, 8))::BIGINT AS h FROM t),

@@ -177,12 +177,12 @@ def topic_models(spark: SparkSession, data_dir: str, encoder: EncoderSpec = INDE
     return C.TopicModels.load(spark, path)
 
 
-# Reference SQL (DuckDB): rows of the five accepted topics.
+# Equivalent SQL (DuckDB): rows of the five accepted topics.
 SELECTED_ROWS_SQL = """
 SELECT Text, Category FROM training_texts WHERE Category IN ('business', 'tech', 'sport', 'other', 'politics')
 """
 
-# Reference SQL: selected rows per label, labels by descending count then code point.
+# Equivalent SQL: selected rows per label, labels by descending count then code point.
 LABEL_COUNTS_SQL = """
 WITH c AS (SELECT Category, count(*) AS n_rows FROM training_texts
            WHERE Category IN ('business', 'tech', 'sport', 'other', 'politics') GROUP BY Category)

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python readings of the same tables."""
+"""Jobs without equivalent SQL, checked against plain-Python readings of the same tables."""
 
 import json
 import re
