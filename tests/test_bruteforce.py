@@ -322,3 +322,36 @@ def test_backlog_by_day_rewrite_keeps_one_copy(spark, data_root, tmp_path):
     assert back.filter("fetch_date < date'2024-07-01'").count() == older.count()
     cols = backlog.columns
     assert sorted(map(tuple, back.select(*cols).collect()), key=repr) == sorted(map(tuple, backlog.collect()), key=repr)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_routed_records(spark, data_root, folder):
+    from newsriver.plans import feeds as PF
+
+    data = f"{data_root}/{folder}"
+    atom = {}
+    ns = {"a": "http://www.w3.org/2005/Atom"}
+    planned = {r.request_id for r in PF.plan_feed_requests(spark, data).collect()}
+    pages = {}
+    for r in spark.read.parquet(f"{data}/feed_pages.parquet").collect():
+        pages[r.request_id] = r
+    for rid, r in pages.items():
+        if rid in planned and r.feed == "atom_search" and r.http_status == 200 and r.body is not None:
+            try:
+                atom[rid] = len(ET.fromstring(r.body).findall("a:entry", ns))
+            except ET.ParseError:
+                pass
+    n_backlog = spark.read.parquet(f"{data}/backlog.parquet").count()
+    uploads = [r for r in spark.read.parquet(f"{data}/uploads.parquet").collect()
+               if r.title is not None and r.author is not None and r.content is not None]
+    expected = sum(max(1, n) for n in atom.values()) + n_backlog + 1 + len(uploads)
+    rows = PF.route_envelopes_to_bus(spark, data).collect()
+    assert len(rows) == expected
+    fields = {"url", "publishedAt", "description", "source", "title", "urlToImage", "content", "author"}
+    for r in rows:
+        value = json.loads(r.value)
+        if r.article_pos is None:
+            assert value["articles"] == []
+        else:
+            assert set(value["articles"]) == fields
+    assert {r.origin for r in rows} <= {"atom", "backlog", "upload"}
