@@ -154,16 +154,21 @@ def route_envelopes_to_bus(spark: SparkSession, data_dir: str, landing: str | No
     return records
 
 
-def fetch_feed_pages(spark: SparkSession, data_dir: str, transport=None) -> DataFrame:
-    """Call the feed services for every planned request and keep status, body and error raw.
-
-    Without a transport the offline stand-in answers every request with an
-    error, so the job runs end to end without network access.
+def fetch_feed_pages(spark: SparkSession, data_dir: str, transport=None, out_path: str | None = None) -> DataFrame:
+    """Call the feed services for every planned request and save status, body and error raw.
+
+    The responses are written to ``out_path`` before anything parses them,
+    and the saved table is returned, so a retried task never changes what
+    later stages read.  Without a transport the offline stand-in answers
+    every request with an error, so the job runs end to end without network
+    access.
     """
     requests = _t(spark, data_dir, "feed_requests")
     terms = _t(spark, data_dir, "search_terms")
     planned = feed_request_urls(requests, FD.plan_atom_requests(requests, terms))
-    return fetch_pages(planned, transport or OfflineTransport())
+    out_path = out_path or work_path(spark, "fetched_pages")
+    fetch_pages(planned, transport or OfflineTransport()).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
 
 
 def articles_per_search_term(spark: SparkSession, data_dir: str) -> DataFrame:
