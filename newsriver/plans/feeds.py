@@ -149,9 +149,13 @@ def route_envelopes_to_bus(spark: SparkSession, data_dir: str, landing: str | No
         F.lit("1").alias("totalResults"), F.array(FD.article_struct()).alias("articles"))
     envelopes = atom.unionByName(backlog).unionByName(uploads)
     records = FD.envelopes_to_records(envelopes, ["origin", "origin_key"])
-    if landing:
-        sinks.write_lines(records, landing)
-    return records
+    # Published once as JSON lines (offline, the bus landing folder); the saved records are returned.
+    landing = landing or work_path(spark, "bus_landing")
+    saved = landing + "_records"
+    records.write.mode("overwrite").parquet(saved)
+    routed = spark.read.parquet(saved)
+    sinks.write_lines(routed, landing)
+    return routed
 
 
 def fetch_feed_pages(spark: SparkSession, data_dir: str, transport=None, out_path: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newsriver.operators import embed as E
 from newsriver.operators import index as IX
 from newsriver.operators import text as TX
-from newsriver.session import use_utc
+from newsriver.session import use_utc, work_path
 from newsriver.sources.index import ensure_index, write_validated
 from newsriver.sources.tables import read_table
 
@@ -27,9 +27,9 @@ def dedup_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_index_documents(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
     """Each document's reject reason; valid rows go to the index table, rejected ones to quarantine."""
     checked = IX.validate(_index(spark, data_dir), DIMS)
-    if index_path is not None:
-        ensure_index(spark, index_path)
-        write_validated(checked, index_path)
+    index_path = index_path or work_path(spark, "validated_index")
+    ensure_index(spark, index_path)
+    write_validated(checked, index_path)
     return checked.select("doc_id", "reject_reason")
 
 

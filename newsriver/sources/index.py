@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsriver.schemas import INDEX_COLUMNS, INDEX_DOCUMENT
+from newsriver.schemas import INDEX_DOCUMENT
 
 
 def ensure_index(spark: SparkSession, path: str) -> None:
@@ -34,7 +34,9 @@ def write_validated(checked: DataFrame, index_path: str, batch_id: int | None =
     """
     checked = checked.persist()
     valid = checked.filter(F.col("reject_reason").isNull())
-    valid = valid.select(*[c for c in INDEX_COLUMNS if c in valid.columns])
+    # Rows take the index's declared shape: missing columns are typed NULLs.
+    valid = valid.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in valid.columns
+                           else F.lit(None).cast(f.dataType).alias(f.name) for f in INDEX_DOCUMENT.fields])
     rejected = checked.filter(F.col("reject_reason").isNotNull())
     if batch_id is None:
         valid.write.mode("append").parquet(index_path)
