@@ -155,3 +155,11 @@ SOURCE_CATEGORY_SQL = """
 WITH c AS (SELECT source.name AS source_name, category, count(*) AS n_docs FROM index_docs GROUP BY ALL)
 SELECT source_name, category, n_docs, n_docs / sum(n_docs) OVER (PARTITION BY source_name) AS share_of_source FROM c
 """
+
+# Equivalent SQL: documents, distinct texts and valid documents per UTC day of arrival.
+DAILY_COUNTS_SQL = """
+WITH r AS (""" + REJECT_REASON_SQL + """)
+SELECT CAST(timezone('UTC', d.kafka_timestamp) AS DATE) AS day, count(*) AS n_docs, count(DISTINCT d.text) AS n_texts,
+       count(*) FILTER (WHERE r.reject_reason IS NULL) AS n_valid
+FROM index_docs d JOIN r USING (doc_id) GROUP BY ALL
+"""
