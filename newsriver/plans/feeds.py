@@ -270,3 +270,16 @@ SELECT upload_id, CAST(NULL AS VARCHAR) AS url,
        title, CAST(NULL AS VARCHAR) AS urlToImage, content, author
 FROM uploads WHERE title IS NOT NULL AND author IS NOT NULL AND content IS NOT NULL
 """
+
+# Equivalent SQL: the backlog served in pages of ten from cursor 0, then the exhaustion row.
+BACKLOG_PAGES_SQL = """
+WITH b AS (SELECT *, row_number() OVER (ORDER BY seq) - 1 AS pos FROM backlog),
+p AS (SELECT CAST(pos // 10 AS BIGINT) AS page_no, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS n,
+             list({'url': url, 'publishedAt': publishedAt, 'description': description, 'source': source,
+                   'title': title, 'urlToImage': urlToImage, 'content': content, 'author': author} ORDER BY seq)
+               AS articles
+      FROM b GROUP BY 1)
+SELECT page_no, first_seq, last_seq, 'ok' AS status, CAST(n AS VARCHAR) AS totalResults, '1' AS version, articles FROM p
+UNION ALL
+SELECT CAST(ceil((SELECT count(*) FROM backlog) / 10.0) AS BIGINT), NULL, NULL, 'no more articles', '0', '1', []
+"""
