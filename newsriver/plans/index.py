@@ -163,3 +163,11 @@ SELECT CAST(timezone('UTC', d.kafka_timestamp) AS DATE) AS day, count(*) AS n_do
        count(*) FILTER (WHERE r.reject_reason IS NULL) AS n_valid
 FROM index_docs d JOIN r USING (doc_id) GROUP BY ALL
 """
+
+# Equivalent SQL: the mean of one-hot signed token vectors is the hashed vector over the token count.
+MEAN_POOLED_SQL = """
+WITH h AS (""" + HASHED_BAG_OF_WORDS_SQL + """)
+SELECT doc_id, n_tokens,
+       CASE WHEN n_tokens > 0 THEN list_transform(vector, lambda x: CAST(x / n_tokens AS FLOAT)) END AS vector
+FROM h
+"""

@@ -189,3 +189,13 @@ WITH c AS (SELECT Category, count(*) AS n_rows FROM training_texts
 SELECT CAST(row_number() OVER (ORDER BY n_rows DESC, Category COLLATE "C") - 1 AS DOUBLE) AS label, Category, n_rows
 FROM c
 """
+
+# Equivalent SQL: every category's label index (n for categories outside the five) and row count.
+CATEGORY_LABELS_SQL = """
+WITH c AS (SELECT Category, count(*) AS n_rows FROM training_texts
+           WHERE Category IN ('business', 'tech', 'sport', 'other', 'politics') GROUP BY Category),
+l AS (SELECT Category, row_number() OVER (ORDER BY n_rows DESC, Category COLLATE "C") - 1 AS label FROM c),
+a AS (SELECT Category, count(*) AS n_rows FROM training_texts WHERE Category IS NOT NULL GROUP BY Category)
+SELECT a.Category, CAST(coalesce(l.label, (SELECT count(*) FROM l)) AS DOUBLE) AS label, a.n_rows
+FROM a LEFT JOIN l USING (Category)
+"""
