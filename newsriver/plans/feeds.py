@@ -283,3 +283,33 @@ SELECT page_no, first_seq, last_seq, 'ok' AS status, CAST(n AS VARCHAR) AS total
 UNION ALL
 SELECT CAST(ceil((SELECT count(*) FROM backlog) / 10.0) AS BIGINT), NULL, NULL, 'no more articles', '0', '1', []
 """
+
+# Equivalent SQL: one article per news item with placeholders for missing values.
+NEWS_ARTICLES_SQL = """
+WITH p AS (SELECT DISTINCT ON (request_id) request_id, body FROM feed_pages
+           WHERE feed <> 'atom_search' AND http_status = 200 AND body IS NOT NULL),
+j AS (SELECT request_id, CASE WHEN json_valid(body) THEN body END AS b FROM p),
+items AS (SELECT request_id, CAST(generate_subscripts(json_extract(b, '$.items[*]'), 1) - 1 AS INTEGER) AS item_pos,
+                 unnest(json_extract(b, '$.items[*]')) AS it
+          FROM j WHERE json_type(b, '$.items') = 'ARRAY'),
+f AS (SELECT request_id, item_pos, it, json_extract_string(it, '$.snippet') AS snippet,
+             coalesce(json_extract_string(it, '$.publisher'), 'No publisher') AS publisher,
+             coalesce(TRY_CAST(json_extract_string(it, '$.timestamp') AS BIGINT),
+                      TRY_CAST(TRY_CAST(json_extract_string(it, '$.timestamp') AS DOUBLE) AS BIGINT), 0) AS ms,
+             list_transform(list_filter(coalesce(json_extract(it, '$.subnews[*]'), []),
+                                        lambda s: json_extract_string(s, '$.title') IS NOT NULL
+                                              AND json_extract_string(s, '$.snippet') IS NOT NULL),
+                            lambda s: json_extract_string(s, '$.title') || ': ' || json_extract_string(s, '$.snippet')) AS subs
+      FROM items)
+SELECT request_id, item_pos,
+       coalesce(json_extract_string(it, '$.newsUrl'), 'No URL available') AS url,
+       CASE WHEN ms % 1000 = 0 THEN strftime(make_timestamp(ms * 1000), '%Y-%m-%dT%H:%M:%S')
+            ELSE strftime(make_timestamp(ms * 1000), '%Y-%m-%dT%H:%M:%S.%f') END AS publishedAt,
+       coalesce(snippet, 'No description available') AS description,
+       {'name': publisher, 'id': CAST(NULL AS VARCHAR)} AS source,
+       coalesce(json_extract_string(it, '$.title'), 'No title available') AS title,
+       json_extract_string(it, '$.images.thumbnail') AS urlToImage,
+       coalesce(snippet, 'No content available') || chr(10) || chr(10) || array_to_string(subs, chr(10) || chr(10)) AS content,
+       publisher AS author
+FROM f
+"""
