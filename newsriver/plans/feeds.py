@@ -313,3 +313,12 @@ SELECT request_id, item_pos,
        publisher AS author
 FROM f
 """
+
+# Equivalent SQL: items of due fetches' pages, numbered after the backlog's last seq.
+NEW_BACKLOG_ROWS_SQL = "WITH due AS (" + DUE_FETCHES_SQL + "), news AS (" + NEWS_ARTICLES_SQL + """),
+n AS (SELECT d.fetch_date, d.feed AS due_feed, a.* FROM due d JOIN news a USING (request_id))
+SELECT CAST((SELECT coalesce(max(seq), 0) FROM backlog) + row_number() OVER (ORDER BY fetch_date, due_feed, item_pos)
+            AS BIGINT) AS seq,
+       request_id, item_pos, fetch_date, url, publishedAt, description, source, title, urlToImage, content, author
+FROM n
+"""
