@@ -3,15 +3,18 @@
 Jobs render and parse every time in UTC, so :func:`use_utc` pins the session
 time zone before a plan is built.  Streaming checkpoints, saved models and
 intermediate tables live under the folder named by ``spark.checkpoint.dir``;
-on a cluster that setting must point at shared storage.  Only when it is unset
-(a laptop or a test) do we pick a local folder and record it in the session.
+on a cluster that setting must point at shared storage, and jobs refuse to
+start without it.  Only with a local master (a laptop or a test) do we pick a
+local folder and record it in the session.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -58,11 +61,19 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def require_local_master(master: str) -> None:
+    """Raise unless ``master`` runs every task on this machine's own disk."""
+    if not re.fullmatch(r"local(\[.*\])?", master):
+        raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that all executors share (master is {master})")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
-    Read from ``spark.checkpoint.dir``; when the session has none, a private
-    folder is made once and recorded, so later calls agree.
+    Read from ``spark.checkpoint.dir``.  With a local master that has none, a
+    private folder is made once and recorded, so later calls agree; on a
+    cluster a folder of the driver's machine would lose what executors write,
+    so a missing setting is an error there.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
@@ -70,6 +81,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             root = os.path.dirname(root.rstrip("/"))
         else:
+            require_local_master(spark.sparkContext.master)
             root = tempfile.mkdtemp(prefix="newsriver-")
             spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
         try:
@@ -100,32 +112,20 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``newsriver`` importable in Python workers (once per application).
 
-    Operators that run Python inside tasks call this; the package is zipped
-    into the shared work folder and added with ``addPyFile``.
+    Operators that run Python inside tasks call this.  The package is zipped
+    into a temporary folder of the driver, and Spark's own file server sends it
+    to the executors, so no shared or mounted folder is needed.
     """
-    import io
-    import zipfile
-
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(pkg_dir):
+    package = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="newsriver-py-")), "newsriver.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if not name.endswith(".pyc"):
                     full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    target_dir = work_path(spark, "pyfiles")
-    local_dir = target_dir[len("file:"):] if target_dir.startswith("file:") else target_dir
-    if "://" in local_dir:
-        raise RuntimeError("ship_package needs a local or mounted checkpoint folder; "
-                           "install newsriver on the executors instead")
-    os.makedirs(local_dir, exist_ok=True)
-    target = os.path.join(local_dir, "newsriver.zip")
-    with open(target, "wb") as fh:
-        fh.write(buf.getvalue())
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package)))
     sc.addPyFile(target)
-    _SHIPPED.add(app)
+    _SHIPPED.add(sc.applicationId)
