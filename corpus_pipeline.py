@@ -14,6 +14,7 @@ from newsriver.llm.rows import stored
 from newsriver.sources.tables import read_table
 
 STAGES = [
+    ("toxicity", stages.drop_toxic_documents),
     ("line_dedup", stages.drop_repeated_passages),
     ("decontamination", stages.drop_benchmark_passages),
     ("mixing", stages.mix_sources),

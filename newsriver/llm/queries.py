@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsriver.llm import decontaminate, mixing
+from newsriver.llm import decontaminate, mixing, quality, toxicity
 from newsriver.llm import license_scan as licenses
 from newsriver.llm import line_dedup as repeats
+from newsriver.llm.labels import fold
+from newsriver.llm.rows import stored
 from newsriver.sources.tables import read_table
 
 
@@ -41,3 +43,22 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document states or carries, with the place and the share of the license text."""
     return licenses.scan(read_table(spark, data_dir, "documents")).withColumnRenamed("key", "doc_id")
+
+
+def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Every document's probability of good quality; ``held_out`` documents taught the model nothing."""
+    measured = stored(quality.statistics(read_table(spark, data_dir, "documents"), keep=["doc_id"]), "statistics")
+    model = quality.train(measured.select("row.doc_id", "found.statistics"), read_table(spark, data_dir, "labels"))
+    return predictions(quality.score(measured, model), "score", threshold)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Every document's probability of being toxic; ``held_out`` documents taught the model nothing."""
+    documents = read_table(spark, data_dir, "documents")
+    model = toxicity.train(documents, read_table(spark, data_dir, "labels"))
+    return predictions(toxicity.score(documents, model, keep=["doc_id"]), "found.score", threshold)
+
+
+def predictions(scored: DataFrame, score: str, threshold: float) -> DataFrame:
+    return scored.select("row.doc_id", (fold(F.col("row.doc_id")) == 0).alias("held_out"), F.col(score).alias("score"),
+                         (F.col(score) >= threshold).cast("int").alias("predicted"))

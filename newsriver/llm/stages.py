@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsriver.llm import decontaminate, line_dedup, mixing
+from newsriver.llm import decontaminate, line_dedup, mixing, toxicity
 from newsriver.sources.tables import read_table
 
 
@@ -15,6 +15,12 @@ def with_text(docs: DataFrame, text: Column) -> list[Column]:
     return [new.get(c, F.col(f"row.`{c}`")).cast(docs.schema[c].dataType).alias(c) for c in docs.columns]
 
 
+def drop_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Drop documents that are toxic with a probability of ``threshold`` or more."""
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels"))
+    return toxicity.score(docs, model).filter(F.col("found.score") < threshold).select("row.*")
+
+
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that repeat earlier text; documents of which nothing is left go."""
     found = line_dedup.without_repeats(docs)

@@ -80,6 +80,17 @@ def shingles(hashes: np.ndarray, k: int) -> np.ndarray:
     return out
 
 
+def beginnings(block: Block, sizes: tuple[int, ...]) -> list[np.ndarray]:
+    """For each size, a hash of so many first bytes of each word; the hash of the whole word if it is shorter."""
+    h, out = np.zeros(len(block.start), _U), []
+    for i in range(max(sizes)):
+        inside = np.minimum(block.start + i, len(block.data) - 1)
+        h = h * _U(_BASE) + _BYTE_VALUES[LOWER[block.data[inside]]]
+        if i + 1 in sizes:
+            out.append(np.where(block.end - block.start > i, mix(h ^ _U(i + 1)), block.hashes))
+    return out
+
+
 def blocks(texts: pa.Array, is_word: np.ndarray) -> Iterator[Block]:
     """The words of every text, lower-cased in ASCII, in blocks of texts.  A null text has no words."""
     if isinstance(texts, pa.ChunkedArray):
