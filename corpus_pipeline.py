@@ -16,6 +16,7 @@ from newsriver.sources.tables import read_table
 STAGES = [
     ("toxicity", stages.drop_toxic_documents),
     ("line_dedup", stages.drop_repeated_passages),
+    ("near_copies", stages.drop_near_copies),
     ("decontamination", stages.drop_benchmark_passages),
     ("mixing", stages.mix_sources),
 ]

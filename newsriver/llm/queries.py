@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsriver.llm import decontaminate, mixing, quality, toxicity
+from newsriver.llm import decontaminate, jaccard_join, mixing, quality, toxicity
 from newsriver.llm import license_scan as licenses
 from newsriver.llm import line_dedup as repeats
 from newsriver.llm.labels import fold
@@ -13,6 +13,12 @@ from newsriver.llm.rows import stored
 from newsriver.sources.tables import read_table
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near copies: documents linked by a Jaccard similarity of 0.75 on five-word shingles, as components."""
+    linked = jaccard_join.link(read_table(spark, data_dir, "documents"))
+    return linked.select(F.col("key").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), "n_links")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats benchmark items, and which items.
 

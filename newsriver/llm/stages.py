@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsriver.llm import decontaminate, line_dedup, mixing, toxicity
+from newsriver.llm import decontaminate, jaccard_join, line_dedup, mixing, toxicity
 from newsriver.sources.tables import read_table
 
 
@@ -28,6 +28,13 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
     return left.select(*with_text(docs, F.col("text")))
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each group that near copies link together."""
+    linked = jaccard_join.link(docs)
+    copies = linked.filter("key != component").select(F.col("key").alias("copy")).distinct()
+    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
+
+
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item, or all words of a shorter one."""
     found = decontaminate.overlaps(docs, read_table(spark, data_dir, "benchmark"))
