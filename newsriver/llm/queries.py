@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsriver.llm import decontaminate, jaccard_join, mixing, quality, toxicity
+from newsriver.llm import decontaminate, jaccard_join, mixing, nearest, quality, toxicity
 from newsriver.llm import license_scan as licenses
 from newsriver.llm import line_dedup as repeats
 from newsriver.llm.labels import fold
@@ -19,6 +19,11 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked.select(F.col("key").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), "n_links")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str, every: int = 20, k: int = 20) -> DataFrame:
+    """The ``k`` vectors with the largest inner product to each vector whose id is divisible by ``every``."""
+    return nearest.search(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % every == 0, k)
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats benchmark items, and which items.
 

@@ -14,17 +14,19 @@ from newsriver.session import ship_package, work_path
 
 
 def map_texts(frame: DataFrame, make: Callable[[], Callable[[pa.Array], list]], fields: str,
-              text: str = "text", keep: list[str] | None = None) -> DataFrame:
+              text: str = "text", keep: list[str] | None = None, beside: tuple[str, ...] = ()) -> DataFrame:
     """Two columns: ``row``, a struct of the columns in ``keep`` (all by default), and ``found``, a struct of ``fields``.
 
     ``make()`` runs once in each task and returns a function from an Arrow array
-    of texts to one Python list or Arrow array for each field.  Because input
+    of texts, and one for each column named in ``beside``, to one Python list or
+    Arrow array for each field.  Because input
     columns stay inside ``row``, their names never clash with the new ones.
     """
     ship_package(frame.sparkSession)
     columns = frame.columns if keep is None else keep
     packed = frame.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"),
-                          F.col(f"`{text}`").cast("string").alias("text"))
+                          F.col(f"`{text}`").cast("string").alias("text"),
+                          *[F.col(f"`{c}`").alias(f"beside{i}") for i, c in enumerate(beside)])
     found = StructType.fromDDL(fields)
     schema = StructType().add(packed.schema["row"]).add("found", found)
     kinds = to_arrow_schema(found)
@@ -32,7 +34,7 @@ def map_texts(frame: DataFrame, make: Callable[[], Callable[[pa.Array], list]],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
         for batch in batches:
-            values = function(batch.column("text"))
+            values = function(*batch.columns[1:])
             arrays = [v if isinstance(v, pa.Array) else pa.array(v, k.type) for v, k in zip(values, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.StructArray.from_arrays(arrays, fields=list(kinds))],
                                              ["row", "found"])
