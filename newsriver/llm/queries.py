@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsriver.llm import decontaminate, jaccard_join, mixing, nearest, quality, toxicity
+from newsriver.llm import decontaminate, jaccard_join, main_text, mixing, nearest, quality, toxicity
 from newsriver.llm import license_scan as licenses
 from newsriver.llm import line_dedup as repeats
 from newsriver.llm.labels import fold
@@ -73,3 +73,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.5)
 def predictions(scored: DataFrame, score: str, threshold: float) -> DataFrame:
     return scored.select("row.doc_id", (fold(F.col("row.doc_id")) == 0).alias("held_out"), F.col(score).alias("score"),
                          (F.col(score) >= threshold).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page, without what surrounds it."""
+    pages = read_table(spark, data_dir, "pages")
+    found = main_text.extract(pages, main_text.train(pages), keep=["page_id", "url"])
+    return found.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
