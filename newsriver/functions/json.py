@@ -1,6 +1,6 @@
 """Parsing of bus payloads and envelopes with the VARIANT type.
 
-A payload is parsed once with ``try_parse_json``; malformed text gives NULL.
+A payload is parsed once; anything but one whole JSON value gives NULL.
 Fields are then read by path with ``try_variant_get``, which returns NULL for
 a missing key or a value of another shape instead of failing the task.
 """
@@ -13,9 +13,25 @@ from pyspark.sql import functions as F
 from newsriver.schemas import ARTICLE_FIELDS
 
 
+# Follows the text inside the array that parse_text makes of it; no document holds it.
+_END = "end of document 6f1d0c5e"
+
+
+def parse_text(text: Column) -> Column:
+    """Parse text that holds one JSON value and nothing else but white space; NULL otherwise.
+
+    ``try_parse_json`` stops after the first value and ignores the rest, so the
+    text is parsed as the first of two array elements: more text after the value
+    breaks the array or moves the second element.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END}"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == _END, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def parse_payload(value: Column) -> Column:
-    """Decode bytes as UTF-8 and parse them as JSON; NULL when malformed."""
-    return F.try_parse_json(value.cast("string"))
+    """Parse bytes as UTF-8 JSON; NULL when they aren't valid UTF-8 or not one JSON value."""
+    text = value.cast("string")
+    return parse_text(F.when(F.is_valid_utf8(text), text))
 
 
 def is_object(variant: Column, path: str = "$") -> Column:

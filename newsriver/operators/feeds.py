@@ -4,7 +4,7 @@ Pages are fetched once and saved raw (``request_id, feed, fetched_at,
 http_status, body, error``); everything here works on those saved rows, so a
 parser change never needs a refetch.  Atom pages are parsed with
 ``from_xml`` (a malformed page lands in ``_corrupt_record``); news pages with
-``try_parse_json``.
+``parse_text``.
 """
 
 from __future__ import annotations
@@ -24,6 +24,12 @@ ATOM_FEED = "atom_search"
 ATOM_PAGE_SCHEMA = ("entry array<struct<id string, published string, updated string, title string, "
                     "summary string, author array<struct<name string>>>>, _corrupt_record string")
 
+# The declaration that binds a prefix to the Atom namespace.
+ATOM_PREFIX = r"""xmlns:([\w.-]+)\s*=\s*["']http://www\.w3\.org/2005/Atom["']"""
+
+# The last millisecond of the year 9999; later times have no ISO text.
+LAST_MILLISECOND = 253_402_300_799_999
+
 # Placeholders the news normalizer writes for missing values.
 NO_URL = "No URL available"
 NO_TITLE = "No title available"
@@ -72,10 +78,27 @@ def usable_pages(pages: DataFrame, atom: bool) -> DataFrame:
 
 def parse_atom(pages: DataFrame) -> DataFrame:
     """Add ``_atom``: the parsed page, and ``well_formed``."""
-    parsed = F.from_xml("body", ATOM_PAGE_SCHEMA, {"ignoreSurroundingSpaces": "false",
-                                                  "columnNameOfCorruptRecord": "_corrupt_record"})
+    parsed = F.from_xml(unprefixed_atom(F.col("body")), ATOM_PAGE_SCHEMA,
+                        {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_corrupt_record"})
     return (pages.withColumn("_atom", parsed)
-            .withColumn("well_formed", F.col("body").isNotNull() & F.col("_atom._corrupt_record").isNull()))
+            .withColumn("well_formed", F.col("body").isNotNull() & one_root(F.col("body")) & F.col("_atom._corrupt_record").isNull()))
+
+
+def unprefixed_atom(body: Column) -> Column:
+    """The page with plain element names where it binds the Atom namespace to a prefix, as in ``a:entry``."""
+    prefix = F.regexp_extract(body, ATOM_PREFIX, 1)
+    return F.when(prefix == "", body).otherwise(F.regexp_replace(body, F.concat(F.lit("(</?)"), prefix, F.lit(":")), F.lit("$1")))
+
+
+def one_root(body: Column) -> Column:
+    """The first element of the page closes once, and only white space, comments and instructions follow it.
+
+    ``from_xml`` reads the first element and ignores what comes after.
+    """
+    root = F.regexp_extract(body, r"(?s)\A(?:\s|\ufeff|<\?.*?\?>|<!--.*?-->|<![^>]*>)*<([\w:.-]+)", 1)
+    close = F.concat(F.lit("</"), root, F.lit(r"\s*>"))
+    ends = F.regexp_like(body, F.concat(F.lit("(?s)"), close, F.lit(r"(?:\s|<!--.*?-->|<\?.*?\?>)*\z")))
+    return (root != "") & ends & (F.regexp_count(body, close) == 1)
 
 
 def atom_articles(entry: Column) -> Column:
@@ -143,7 +166,8 @@ def news_article(item: Column) -> Column:
                        F.coalesce(F.array_join(subs, "\n\n"), F.lit("")))
     fields = {
         "url": F.coalesce(J.text_at(item, "$.newsUrl"), F.lit(NO_URL)),
-        "publishedAt": iso_text(F.timestamp_millis(millis)),
+        # A time out of range, such as one in nanoseconds, counts as absent.
+        "publishedAt": iso_text(F.timestamp_millis(F.when(millis.between(0, LAST_MILLISECOND), millis).otherwise(0))),
         "description": F.coalesce(snippet, F.lit(NO_DESCRIPTION)),
         "source": _source(publisher),
         "title": F.coalesce(J.text_at(item, "$.title"), F.lit(NO_TITLE)),
@@ -156,7 +180,7 @@ def news_article(item: Column) -> Column:
 
 def news_page_articles(pages: DataFrame) -> DataFrame:
     """News pages whose body parses, with ``articles``: one per item, in order."""
-    items = J.as_array(F.try_parse_json(F.col("body")), "$.items")
+    items = J.as_array(J.parse_text(F.col("body")), "$.items")
     keep = [c for c in pages.columns if c not in ("body", "error")]
     return (pages.select(*keep, items.alias("_items")).filter(F.col("_items").isNotNull())
             .select(*keep, F.transform("_items", news_article).alias("articles")))

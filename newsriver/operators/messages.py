@@ -27,7 +27,7 @@ def parse_messages(records: DataFrame) -> DataFrame:
     ``timestamp`` is the envelope's ``@timestamp`` (or ``timestamp``), the bus
     time is kept as ``kafka_timestamp``, and ``article_pos`` is the article's
     index in the envelope.  A malformed record, or one without articles, gives
-    one row whose ``article_pos`` and parsed fields are NULL.
+    one row whose ``article_pos`` and article fields are NULL.
     """
     parsed = records.select(
         "topic", "partition", "offset", F.col("timestamp").alias("kafka_timestamp"),
@@ -35,7 +35,7 @@ def parse_messages(records: DataFrame) -> DataFrame:
     )
     envelopes = parsed.select(
         "topic", "partition", "offset", "kafka_timestamp",
-        J.envelope_stamp(F.col("_env")).alias("_stamp"),
+        F.when(J.is_object(F.col("_env")), J.envelope_stamp(F.col("_env"))).alias("_stamp"),
         F.when(J.is_object(F.col("_env")), J.article_list(F.col("_env"))).alias("_arts"),
     )
     exploded = envelopes.select(
@@ -45,15 +45,19 @@ def parse_messages(records: DataFrame) -> DataFrame:
     art = J.article_struct(F.col("_art"))
     return exploded.select(
         "topic", "partition", "offset", "kafka_timestamp",
-        F.when(F.col("article_pos").isNotNull(), F.col("_stamp")).alias("timestamp"),
+        F.col("_stamp").alias("timestamp"),
         F.col("article_pos").cast("int").alias("article_pos"),
         *[art.getField(name).alias(name) for name in ARTICLE_FIELDS],
     )
 
 
 def distinct_articles(records: DataFrame) -> DataFrame:
-    """Articles of distinct records: a replayed record adds nothing."""
-    return parse_messages(distinct_records(records))
+    """Articles of distinct records: a replayed record adds nothing.
+
+    Records are parsed first, so that only the columns a job uses are shuffled
+    to find the replays, never the payloads.
+    """
+    return parse_messages(records).dropDuplicates(["topic", "partition", "offset", "article_pos"])
 
 
 def require_content(articles: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ import zipfile
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def build_session(master: str | None = "local[*]", app_name: str = "newsriver",
@@ -39,6 +40,7 @@ def build_session(master: str | None = "local[*]", app_name: str = "newsriver",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config(REPEATED_KEYS, "true")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -56,7 +58,9 @@ def build_session(master: str | None = "local[*]", app_name: str = "newsriver",
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Render and parse times in UTC for plans built after this call."""
+    """Render and parse times in UTC for plans built after this call, and accept JSON objects that repeat a key."""
+    if spark.conf.get(REPEATED_KEYS, None) != "true":
+        spark.conf.set(REPEATED_KEYS, "true")
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
