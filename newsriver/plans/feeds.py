@@ -7,13 +7,14 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsriver.functions.json import parse_text
 from newsriver.functions.time import iso_text
 from newsriver.operators import feeds as FD
 from newsriver.operators.fetch import OfflineTransport, fetch_pages, feed_request_urls
 from newsriver.schemas import ARTICLE_FIELDS
 from newsriver.session import use_utc, work_path
 from newsriver.sources import sinks
-from newsriver.sources.tables import read_table
+from newsriver.sources.tables import exists, read_table
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,32 +75,72 @@ def collect_atom_feed(spark: SparkSession, data_dir: str, landing: str | None =
     return rows.select("request_id", "entry_pos", "term", *ARTICLE_FIELDS)
 
 
-def news_articles_due(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalized items of each due news fetch's usable page, numbered after the backlog."""
-    due = FD.due_news_fetches(_t(spark, data_dir, "feed_requests"), _t(spark, data_dir, "fetch_ledger"))
-    pages = FD.usable_pages(_t(spark, data_dir, "feed_pages"), atom=False).drop("feed")
-    fetched = FD.news_page_articles(due.select("feed", "fetch_date", "request_id").join(pages, "request_id"))
-    items = FD.explode_articles(fetched, "item_pos")
-    base = F.coalesce(_t(spark, data_dir, "backlog").select(F.max("seq")).scalar(), F.lit(0))
-    return FD.number_after(items, base, ["fetch_date", "feed"], "item_pos")
+def news_articles_due(requests: DataFrame, pages: DataFrame, backlog: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The due news fetches whose page is usable, and their items, numbered after the backlog."""
+    due = FD.due_news_fetches(requests, ledger).select("feed", "fetch_date", "request_id")
+    fetched = FD.news_page_articles(due.join(FD.usable_pages(pages, atom=False).drop("feed"), "request_id"))
+    base = F.coalesce(backlog.select(F.max("seq")).scalar(), F.lit(0))
+    items = FD.number_after(FD.explode_articles(fetched, "item_pos"), base, ["fetch_date", "feed"], "item_pos")
+    return fetched.select("feed", "fetch_date"), items
 
 
-def collect_news_feed(spark: SparkSession, data_dir: str, backlog_path: str | None = None,
-                      ledger_path: str | None = None) -> DataFrame:
-    """New backlog articles from each due news fetch.
+def collect_news(spark: SparkSession, requests: DataFrame, pages: DataFrame, backlog_path: str, ledger_path: str) -> DataFrame:
+    """Append the articles of due news fetches to the backlog, then record these fetches in the ledger.
 
-    The rows are appended to the backlog table by fetch date, and only then
-    is each fetched (feed, day) recorded in the ledger; a failed page leaves
-    its day due.
+    The backlog is stored by day and feed.  A run that stopped before its
+    ledger entry left its articles in such a folder; they don't count when the
+    next run numbers its own, and are replaced by them.  Nothing else is ever
+    rewritten.  A failed page leaves its day due; a good page without items
+    doesn't.
+    """
+    stored = spark.read.parquet(backlog_path)
+    ledger = spark.read.parquet(ledger_path)
+    unfinished = FD.due_news_fetches(requests, ledger).select("feed", "fetch_date")
+    backlog = stored.join(unfinished, ["feed", "fetch_date"], "left_anti")
+    fetched, items = news_articles_due(requests, pages, backlog, ledger)
+    run = work_path(spark, "news_collected")
+    items.select("seq", "request_id", "item_pos", "fetch_date", "feed", *ARTICLE_FIELDS).write.parquet(run + "/articles")
+    fetched.write.parquet(run + "/fetched")
+    new = spark.read.parquet(run + "/articles")
+    sinks.write_partitioned(new.select("seq", *ARTICLE_FIELDS, "fetch_date", "feed"), backlog_path, "fetch_date", "feed")
+    sinks.append_rows(spark.read.parquet(run + "/fetched").select("feed", "fetch_date", F.current_timestamp().alias("recorded_at")), ledger_path)
+    return new
+
+
+def open_backlog(spark: SparkSession, data_dir: str, backlog_path: str, ledger_path: str) -> None:
+    """Start the stored backlog and ledger from the saved tables of ``data_dir``, unless they exist.
+
+    Articles from before feeds were recorded have the feed ``earlier``.
     """
-    new = news_articles_due(spark, data_dir).select(
-        "seq", "request_id", "item_pos", "fetch_date", "feed", *ARTICLE_FIELDS).persist()
+    for path, name in ((backlog_path, "backlog"), (ledger_path, "fetch_ledger")):
+        if not exists(spark, path):
+            table = _t(spark, data_dir, name)
+            if name == "backlog":
+                sinks.write_partitioned(table.withColumn("feed", F.lit("earlier")), path, "fetch_date", "feed")
+            else:
+                sinks.append_rows(table, path)
+
+
+def collect_news_feed(spark: SparkSession, data_dir: str, backlog_path: str | None = None,
+                      ledger_path: str | None = None) -> DataFrame:
+    """New backlog articles from each due news fetch; see :func:`collect_news` for how they are stored."""
     backlog_path = backlog_path or work_path(spark, "backlog")
     ledger_path = ledger_path or work_path(spark, "fetch_ledger")
-    sinks.write_partitioned(new.drop("request_id", "item_pos", "feed"), backlog_path, "fetch_date")
-    sinks.append_rows(new.select("feed", "fetch_date", F.current_timestamp().alias("recorded_at")).distinct(),
-                      ledger_path)
-    return new.drop("feed")
+    open_backlog(spark, data_dir, backlog_path, ledger_path)
+    return collect_news(spark, _t(spark, data_dir, "feed_requests"), _t(spark, data_dir, "feed_pages"), backlog_path, ledger_path).drop("feed")
+
+
+def collect_news_day_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backlog after the daily collection has run on every day with news requests, each day twice."""
+    root = work_path(spark, "news_by_day")
+    open_backlog(spark, data_dir, root + "/backlog", root + "/ledger")
+    requests, pages = _t(spark, data_dir, "feed_requests"), _t(spark, data_dir, "feed_pages")
+    day = F.to_date("requested_at")
+    days = [r.day for r in requests.filter(F.col("feed") != FD.ATOM_FEED).select(day.alias("day")).distinct().orderBy("day").collect()]
+    for today in days:
+        for _ in range(2):
+            collect_news(spark, requests.filter(day == today), pages, root + "/backlog", root + "/ledger")
+    return spark.read.parquet(root + "/backlog").select("seq", "fetch_date", *ARTICLE_FIELDS)
 
 
 def serve_backlog_batches(spark: SparkSession, data_dir: str, cursor: int = 0, size: int = 10) -> DataFrame:
@@ -196,7 +237,7 @@ def fetch_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _t(spark, data_dir, "feed_pages").dropDuplicates(["request_id"])
     parsed = FD.parse_atom(pages.filter(F.col("feed") == FD.ATOM_FEED)).drop("_atom") \
         .unionByName(pages.filter(F.col("feed") != FD.ATOM_FEED)
-                     .withColumn("well_formed", F.try_parse_json("body").isNotNull()))
+                     .withColumn("well_formed", parse_text(F.col("body")).isNotNull()))
     outcome = (F.when(F.col("http_status").isNull(), "timeout")
                .when(F.col("http_status") != 200, "http_error")
                .when(~F.coalesce(F.col("well_formed"), F.lit(False)), "unparseable")
@@ -216,7 +257,7 @@ def backlog_refetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     task.
     """
     backlog = _t(spark, data_dir, "backlog")
-    key = F.sha2(F.concat_ws("\u0000", F.coalesce("url", F.lit("")), F.col("content")), 256)
+    key = F.sha2(F.to_json(F.struct("url", "content")), 256)
     grouped = backlog.groupBy(key.alias("_k")).agg(
         F.any_value("url").alias("url"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
         F.count(F.lit(1)).alias("n_copies"), F.min("fetch_date").alias("first_fetch_date"),

@@ -12,20 +12,22 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsriver.sources.tables import exists
+
 
 def write_lines(records: DataFrame, folder: str, column: str = "value") -> None:
     """Append one text line per record (newline-delimited JSON) to ``folder``."""
     records.select(F.col(column).alias("value")).write.mode("append").text(folder)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: str) -> None:
+def write_partitioned(df: DataFrame, path: str, *partition_by: str) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions present.
 
     Older partitions are left untouched, and writing the same rows again
     leaves one copy.
     """
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_by).parquet(path))
+     .partitionBy(*partition_by).parquet(path))
 
 
 def append_rows(df: DataFrame, path: str) -> None:
@@ -34,10 +36,9 @@ def append_rows(df: DataFrame, path: str) -> None:
 
 def read_marker(spark: SparkSession, path: str, default: dict) -> dict:
     """Read a small JSON progress marker (a cursor), or ``default`` when none was saved."""
-    try:
-        rows = spark.read.text(path).collect()
-    except Exception:
+    if not exists(spark, path):
         return dict(default)
+    rows = spark.read.text(path).collect()
     if not rows:
         return dict(default)
     return json.loads(rows[-1][0])

@@ -7,6 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from newsriver.session import table_path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``; a storage fault is raised, never taken for a missing table."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` of ``data_dir``; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(data_dir, name))
@@ -42,7 +48,6 @@ def read_backlog(spark: SparkSession, path: str) -> DataFrame:
     """The stored backlog (``seq``, the eight article columns, ``fetch_date``), or an empty table of that shape."""
     from newsriver.schemas import BACKLOG
 
-    try:
+    if exists(spark, path):
         return spark.read.schema(BACKLOG).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], BACKLOG)
+    return spark.createDataFrame([], BACKLOG)
