@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import asdict, dataclass, field
+from itertools import islice
 from typing import Iterator
 
 import numpy as np
@@ -151,44 +152,55 @@ def mean_of_arrays(vectors: Column) -> Column:
 _MODELS: dict = {}
 
 
-def _load_onnx(spec_json: str):
+def _load_onnx(spec_json: str, model: bytes, tokenizer: bytes):
     if spec_json not in _MODELS:
         import onnxruntime as ort
         from tokenizers import Tokenizer
 
-        spec = EncoderSpec.from_json(spec_json)
-        tok = Tokenizer.from_file(spec.tokenizer_path)
-        tok.enable_truncation(spec.max_tokens)
-        tok.enable_padding()
-        sess = ort.InferenceSession(spec.model_path, providers=["CPUExecutionProvider"])
+        tok = Tokenizer.from_str(tokenizer.decode())
+        tok.no_truncation()
+        tok.no_padding()
+        sess = ort.InferenceSession(model, providers=["CPUExecutionProvider"])
         _MODELS[spec_json] = (tok, sess)
     return _MODELS[spec_json]
 
 
-def onnx_vector(df: DataFrame, text: Column, spec: EncoderSpec, batch_size: int = 32) -> Column:
-    """Column expression: mean-pooled sentence embedding from an ONNX model."""
+def onnx_vector(df: DataFrame, text: Column, spec: EncoderSpec, batch_size: int = 32,
+                files: tuple[bytes, bytes] | None = None) -> Column:
+    """Column expression: mean-pooled sentence embedding from an ONNX model.
+
+    Texts longer than the model's ``max_tokens`` are read in windows of that
+    size, and the vector is the mean over all tokens of all windows.  The model
+    and tokenizer (the contents in ``files``, or else the files that ``spec``
+    names) are read once, on the driver, and sent to the tasks.
+    """
     spec_json = spec.to_json()
     ship_package(df.sparkSession)
+    files = files or [df.sparkSession.read.format("binaryFile").load(path).first()["content"] for path in (spec.model_path, spec.tokenizer_path)]
+    shared = df.sparkSession.sparkContext.broadcast([bytes(f) for f in files])
 
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tok, sess = _load_onnx(spec_json)
+        tok, sess = _load_onnx(spec_json, *shared.value)
         input_names = {i.name for i in sess.get_inputs()}
         for texts in batches:
-            out = []
             values = texts.fillna("").tolist()
-            for start in range(0, len(values), batch_size):
-                enc = tok.encode_batch(values[start:start + batch_size])
-                ids = np.array([e.ids for e in enc], dtype=np.int64)
-                mask = np.array([e.attention_mask for e in enc], dtype=np.int64)
+            sums, counts = np.zeros((len(values), spec.dim)), np.zeros(len(values))
+            windows = ((i, tokens[at:at + spec.max_tokens]) for i, tokens in enumerate(e.ids for e in tok.encode_batch(values))
+                       for at in range(0, len(tokens), spec.max_tokens))
+            while part := list(islice(windows, batch_size)):
+                longest = max(len(w) for _, w in part)
+                ids = np.array([w + [0] * (longest - len(w)) for _, w in part], dtype=np.int64)
+                mask = np.array([[1] * len(w) + [0] * (longest - len(w)) for _, w in part], dtype=np.int64)
                 feeds = {"input_ids": ids, "attention_mask": mask}
                 if "token_type_ids" in input_names:
                     feeds["token_type_ids"] = np.zeros_like(ids)
                 states = sess.run(None, feeds)[0]
                 m = mask[..., None].astype(np.float32)
-                pooled = (states * m).sum(axis=1) / np.maximum(m.sum(axis=1), 1.0)
-                out.extend(pooled.astype(np.float32))
-            yield pd.Series(out)
+                rows = [i for i, _ in part]
+                np.add.at(sums, rows, (states * m).sum(axis=1))
+                np.add.at(counts, rows, mask.sum(axis=1))
+            yield pd.Series(list((sums / np.maximum(counts, 1)[:, None]).astype(np.float32)))
 
     return encode(text)
 

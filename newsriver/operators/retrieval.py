@@ -121,7 +121,7 @@ def similarity_search(questions: DataFrame, index: DataFrame, k: int = 3, dims:
 # --- cells for approximate search ---------------------------------------------------------------
 
 def build_cells(index: DataFrame, dims: int = 384, seed: int = 42, max_iter: int = 20,
-                n_cells: int | None = None, train_per_cell: int = 256):
+                n_cells: int | None = None):
     """Cluster unit document vectors into ``ceil(sqrt(n))`` cells with k-means.
 
     Returns ``(assignments, centroids)``: ``(doc_id, cell)`` and
@@ -143,12 +143,7 @@ def build_cells(index: DataFrame, dims: int = 384, seed: int = 42, max_iter: int
     c = n_cells or max(1, math.ceil(math.sqrt(n)))
     km = KMeans(k=c, seed=seed, maxIter=max_iter, tol=1e-4, featuresCol="features", predictionCol="cell",
                 initMode="k-means||")
-    # Centroids are fitted on a seeded sample of about ``train_per_cell`` rows per cell;
-    # every document is then assigned in one pass.
-    fraction = min(1.0, train_per_cell * c / n)
-    train = unit if fraction >= 1.0 else unit.filter(
-        F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < int(fraction * 1_000_000))
-    model = km.fit(train.select(array_to_vector("unit").alias("features")))
+    model = km.fit(unit.select(array_to_vector("unit").alias("features")))
     assigned = model.transform(unit.select("doc_id", "unit", array_to_vector("unit").alias("features")))
     means = _mean_centroids(assigned.select("doc_id", "unit", "cell"))
     final = (nearest_cells(unit.select("doc_id", F.col("unit").alias("vector")), means, 1, "doc_id")
@@ -173,6 +168,10 @@ def _mean_centroids(assigned: DataFrame) -> DataFrame:
             .select(F.col("cell").cast("int").alias("cell"), vector_to_array("_m").alias("centroid")))
 
 
+#: Most similarities of vectors to centroids that a task holds at a time.
+SIMILARITIES = 4_000_000
+
+
 def nearest_cells(rows: DataFrame, centroids: DataFrame, n_probe: int, id_col: str) -> DataFrame:
     """The ``n_probe`` cells whose centroid has the highest cosine with each row's vector.
 
@@ -193,13 +192,16 @@ def nearest_cells(rows: DataFrame, centroids: DataFrame, n_probe: int, id_col: s
         for pdf in batches:
             if pdf.empty:
                 continue
-            m = np.vstack(pdf["vector"].to_numpy()).astype(np.float64)
-            m = m / np.maximum(np.sqrt((m * m).sum(axis=1)), 1e-300)[:, None]
-            sims = m @ unit_c.T
-            order = np.argsort(-sims, axis=1, kind="stable")[:, :p]
-            ids = np.repeat(pdf[id_col].to_numpy(), p)
-            yield pd.DataFrame({id_col: ids, "cell": cell_ids[order].reshape(-1).astype(np.int32),
-                                "probe_rank": np.tile(np.arange(p, dtype=np.int32), len(pdf))})
+            step = max(1, SIMILARITIES // len(unit_c))
+            for start in range(0, len(pdf), step):
+                part = pdf.iloc[start:start + step]
+                m = np.vstack(part["vector"].to_numpy()).astype(np.float64)
+                m = m / np.maximum(np.sqrt((m * m).sum(axis=1)), 1e-300)[:, None]
+                sims = m @ unit_c.T
+                near = np.sort(np.argpartition(-sims, p - 1, axis=1)[:, :p], axis=1)
+                order = np.take_along_axis(near, np.argsort(-np.take_along_axis(sims, near, axis=1), axis=1, kind="stable"), axis=1)
+                yield pd.DataFrame({id_col: np.repeat(part[id_col].to_numpy(), p), "cell": cell_ids[order].reshape(-1).astype(np.int32),
+                                    "probe_rank": np.tile(np.arange(p, dtype=np.int32), len(part))})
 
     return rows.select(id_col, "vector").mapInPandas(probe, f"{id_col} long, cell int, probe_rank int")
 

@@ -38,9 +38,14 @@ def hash_embed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.hash_embed(docs, "text", dim=DIMS).select("doc_id", "n_tokens", "vector")
 
 
-def embed_documents(spark: SparkSession, data_dir: str, spec: E.EncoderSpec = E.INDEX_ENCODER) -> DataFrame:
-    """Each document text encoded by the configured sentence encoder (offline: hashing)."""
+def embed_documents(spark: SparkSession, data_dir: str, spec: E.EncoderSpec | None = None) -> DataFrame:
+    """Each document text encoded by ``spec``, or by the pretrained encoder saved in the table ``encoder_files``."""
     docs = _index(spark, data_dir).select("doc_id", "text")
+    if spec is None:
+        spec = E.EncoderSpec(name="encoder_files", dim=DIMS, kind="onnx")
+        files = {r["name"]: bytes(r["content"]) for r in read_table(spark, data_dir, "encoder_files").collect()}
+        vector = E.onnx_vector(docs, F.col("text"), spec, files=(files["model.onnx"], files["tokenizer.json"]))
+        return docs.select("doc_id", vector.alias("vector"), F.lit(spec.name).alias("encoder"))
     return E.encode(docs, "text", spec).select("doc_id", "vector", F.lit(spec.name).alias("encoder"))
 
 

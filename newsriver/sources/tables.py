@@ -37,9 +37,10 @@ def read_training_csv(spark: SparkSession, path: str, schema=None, multi_line: b
     """Read a labelled-text CSV export with a header.
 
     Types are inferred unless ``schema`` is given; ``multiLine`` keeps texts
-    with embedded newlines in one record.
+    with embedded newlines in one record.  Blanks at either end are kept.
     """
-    reader = spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"')
+    reader = (spark.read.option("header", True).option("multiLine", multi_line).option("quote", '"').option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("maxCharsPerColumn", -1))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 

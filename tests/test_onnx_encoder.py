@@ -69,3 +69,10 @@ def test_onnx_mean_pooling(spark, tmp_path):
     assert np.allclose(got[1], table[[2, 3]].mean(axis=0))
     assert np.allclose(got[2], table[[2, 4, 4]].mean(axis=0))
     assert np.allclose(got[3], table[0])
+    # Words after the first window count like those in it.
+    short = E.EncoderSpec(name="tiny", dim=4, kind="onnx", model_path=spec.model_path, tokenizer_path=spec.tokenizer_path, max_tokens=3)
+    long = spark.createDataFrame([(1, "rates rise rates rise fall"), (2, None), (3, "rates " * 700 + "fall")], "id long, t string")
+    got = {r.id: r.vector for r in E.encode(long, "t", short).collect()}
+    assert np.allclose(got[1], table[[2, 3, 2, 3, 4]].mean(axis=0))
+    assert np.allclose(got[2], 0)
+    assert np.allclose(got[3], (700 * table[2] + table[4]) / 701)
