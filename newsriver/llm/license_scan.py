@@ -26,7 +26,7 @@ from newsriver.llm.license_templates import TEMPLATES
 SHINGLE = 3
 BANDS = 40
 #: Share of a template's shingles that a document must hold.
-CONTAINMENT = 0.8
+CONTAINMENT = 0.9
 
 
 def plain_words(text: str) -> list[str]:
@@ -42,7 +42,7 @@ def markers(texts: list[str], containment: float = CONTAINMENT) -> list[str]:
         left = [s for s in shingles if not set(s) & set(chosen)]
         while len(left) >= containment * len(shingles) - 1e-9:
             count = Counter(w for s in left for w in set(s))
-            chosen.append(max(count, key=lambda w: (len(w) > 3, count[w], len(w), w)))
+            chosen.append(max(count, key=lambda w: (min(len(w), 7), count[w], w)))
             left = [s for s in left if chosen[-1] not in s]
     return chosen
 
@@ -81,7 +81,7 @@ def scan(documents: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, con
     """The licenses in each document: ``key``, ``license``, ``containment``, ``first_word``, ``end_word``.
 
     One row for each document and license with a match, unless a fuller match of
-    another license overlaps it; for the fullest and then first place: the share of the template's shingles that are there, and the
+    another license overlaps it; for the fullest, then longest, then first match: the share of the template's shingles that are there, and the
     range of words from the first to the last of them.  Words are runs of ASCII
     letters and digits, in any case.  Null, empty and unlicensed texts give no
     row; repeated keys count as one document.
@@ -112,7 +112,7 @@ def scan(documents: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, con
              .filter(F.col("containment") >= containment)
              .select("key", "license", "containment", (F.col("start") + F.array_position("there", True) - 1).cast("int").alias("first_word"),
                      (F.col("start") + F.size("there") - F.array_position(F.reverse("there"), True) + SHINGLE).cast("int").alias("end_word")))
-    best = F.max_by(F.struct("containment", "first_word", "end_word"), F.struct("containment", -F.col("first_word"), -F.col("end_word")))
+    best = F.max_by(F.struct("containment", "first_word", "end_word"), F.struct("containment", F.col("end_word") - F.col("first_word"), -F.col("first_word")))
     each = found.groupBy("key", "license").agg(best.alias("best"))
     # A notice of another version of a license is nearly the same text: at each place the fullest match counts.
     all_of = F.collect_list(F.struct("license", "best.containment", "best.first_word", "best.end_word"))

@@ -30,4 +30,4 @@ def test_containment_and_markers(spark):
     for _, text in TEMPLATES:
         own = license_scan.plain_words(text)
         shingles = [set(own[i:i + 3]) for i in range(len(own) - 2)]
-        assert sum(not s & chosen for s in shingles) < 0.8 * len(shingles)
+        assert sum(not s & chosen for s in shingles) < 0.9 * len(shingles)
