@@ -36,7 +36,7 @@ def mix(documents: DataFrame, sizes: DataFrame, weights: DataFrame, budget: floa
     or with one that is null or not positive, are left out, and a source listed
     twice gets the sum.  ``budget`` is the size of the mix as a multiple of the
     size of ``documents``.  Sources without any characters keep each document
-    once if they have a weight.
+    once on average if they have a weight.
 
     Rows with equal keys get equal numbers of copies.  A null key is a key like
     any other.  An empty table gives an empty mix.
