@@ -153,23 +153,36 @@ def serve_next_page(spark: SparkSession, backlog: DataFrame, cursor_path: str, d
                     size: int = 10) -> dict:
     """Deliver the next page from the saved cursor, then advance the cursor.
 
-    The cursor is saved only after ``deliver`` returns, so a failure repeats
-    a page instead of losing it.
+    The cursor is the last ``seq`` served, so only the next articles are read.
+    It is saved only after ``deliver`` returns, so a failure repeats a page
+    instead of losing it.
     """
-    state = sinks.read_marker(spark, cursor_path, {"cursor": 0})
-    page = FD.backlog_pages(backlog, cursor=state["cursor"], size=size).filter(F.col("page_no") == 0)
-    row = page.first()
+    last = sinks.read_marker(spark, cursor_path, {"seq": None})["seq"]
+    left = backlog if last is None else backlog.filter(F.col("seq") > last)
+    row = FD.backlog_pages(left.orderBy("seq").limit(size), size=size).orderBy("page_no").first()
     envelope = row.asDict(recursive=True)
     deliver(envelope)
-    n = len(envelope["articles"])
-    sinks.save_marker(spark, cursor_path, {"cursor": state["cursor"] + n})
+    if envelope["articles"]:
+        sinks.save_marker(spark, cursor_path, {"seq": envelope["last_seq"]})
     return envelope
 
 
-def accept_uploads(spark: SparkSession, data_dir: str, rejected_path: str | None = None) -> DataFrame:
-    """Accepted manual submissions as articles; rejections are kept with the missing field names."""
+def upload_envelopes(accepted: DataFrame) -> DataFrame:
+    """One envelope for each accepted submission."""
+    return accepted.select(
+        F.lit("upload").alias("origin"), F.col("upload_id").alias("origin_key"),
+        F.col("publishedAt").alias("stamp"), F.lit("1").alias("version"), F.lit("ok").alias("status"),
+        F.lit("1").alias("totalResults"), F.array(FD.article_struct()).alias("articles"))
+
+
+def accept_uploads(spark: SparkSession, data_dir: str, rejected_path: str | None = None, landing: str | None = None) -> DataFrame:
+    """Accepted manual submissions as articles; rejections are kept with the missing field names.
+
+    Each accepted article is also written to the landing folder as an envelope of its own.
+    """
     accepted, rejected = FD.accept_uploads(_t(spark, data_dir, "uploads"))
     sinks.append_rows(rejected, rejected_path or work_path(spark, "uploads_rejected"))
+    sinks.write_lines(FD.envelopes_to_records(upload_envelopes(accepted), ["origin", "origin_key"]), landing or work_path(spark, "landing", "uploads"))
     return accepted.select("upload_id", *ARTICLE_FIELDS)
 
 
@@ -184,11 +197,7 @@ def route_envelopes_to_bus(spark: SparkSession, data_dir: str, landing: str | No
         F.lit("backlog").alias("origin"), F.col("page_no").alias("origin_key"),
         iso_text(F.current_timestamp()).alias("stamp"), "version", "status", "totalResults", "articles")
     accepted, _ = FD.accept_uploads(_t(spark, data_dir, "uploads"))
-    uploads = accepted.select(
-        F.lit("upload").alias("origin"), F.col("upload_id").alias("origin_key"),
-        F.col("publishedAt").alias("stamp"), F.lit("1").alias("version"), F.lit("ok").alias("status"),
-        F.lit("1").alias("totalResults"), F.array(FD.article_struct()).alias("articles"))
-    envelopes = atom.unionByName(backlog).unionByName(uploads)
+    envelopes = atom.unionByName(backlog).unionByName(upload_envelopes(accepted))
     records = FD.envelopes_to_records(envelopes, ["origin", "origin_key"])
     # Published once as JSON lines (offline, the bus landing folder); the saved records are returned.
     landing = landing or work_path(spark, "bus_landing")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from newsriver.operators import embed as E
 from newsriver.operators import retrieval as R
 from newsriver.operators.generate import ChatModel, generate_answers as call_model
-from newsriver.session import use_utc, work_path
-from newsriver.sources.tables import read_table
+from newsriver.session import table_path, use_utc, work_path
+from newsriver.sources.sinks import saved
+from newsriver.sources.tables import exists, read_table, table_version
 
 K = 3
 DIMS = 384
@@ -76,9 +77,14 @@ def generate_answers(spark: SparkSession, data_dir: str, client: ChatModel | Non
 
 
 def answer_questions(spark: SparkSession, data_dir: str, client: ChatModel | None = None) -> DataFrame:
-    """Answers with the documents used: retrieve, prompt, then call the model."""
-    prompts = build_answer_prompts(spark, data_dir)
-    answers = call_model(prompts, client or ChatModel())
+    """Answers with the documents used: retrieve, prompt, then call the model.
+
+    Prompts and answers are saved first, so that retrieval runs once and the
+    model is called once for each prompt, however often the result is read.
+    """
+    path = work_path(spark, "answers")
+    prompts = saved(build_answer_prompts(spark, data_dir), path + "/prompts")
+    answers = saved(call_model(prompts, client or ChatModel()), path + "/answers")
     return prompts.join(answers, "query_id", "left").select("query_id", "doc_ids", "prompt", "answer", "error")
 
 
@@ -93,7 +99,8 @@ def weak_retrieval_report(spark: SparkSession, data_dir: str, min_score: float |
     and the question text.
     """
     questions, index = _t(spark, data_dir, "questions"), _t(spark, data_dir, "index_docs")
-    best = R.similarity_search(questions, index, k=1, dims=DIMS).select("query_id", F.col("score").alias("best_score"))
+    best = saved(R.similarity_search(questions, index, k=1, dims=DIMS).select("query_id", F.col("score").alias("best_score")),
+                 work_path(spark, "best_scores"))
     cut = F.lit(min_score) if min_score is not None else \
         best.select(F.percentile_approx("best_score", quantile, 10000)).scalar()
     joined = questions.select("query_id", "question").join(best, "query_id", "left")
@@ -113,15 +120,23 @@ def chat_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.chat_history(_t(spark, data_dir, "chat_turns"))
 
 
-def _cells(spark: SparkSession, data_dir: str, save_to: str | None = None):
-    index = _t(spark, data_dir, "index_docs")
-    cells, centroids = R.build_cells(index, dims=DIMS)
-    path = save_to or work_path(spark, "vector_cells")
-    centroids.withColumn("encoder", F.lit("index_docs.vector")).write.mode("overwrite").parquet(path + "/centroids")
-    cells.write.mode("overwrite").parquet(path + "/cells")
-    cells.unpersist()
-    centroids.unpersist()
-    return spark.read.parquet(path + "/cells"), spark.read.parquet(path + "/centroids").drop("encoder")
+def _cells(spark: SparkSession, data_dir: str, encoder: str = "index_docs"):
+    """The vector cells of the index: built once for each state of the table, then loaded.
+
+    ``encoder`` names what made the vectors; cells saved for another are refused.
+    """
+    version = table_version(spark, table_path(data_dir, "index_docs"))
+    path = work_path(spark, "vector_cells", version, fresh=False)
+    if not exists(spark, path + "/centroids/_SUCCESS"):
+        cells, centroids = R.build_cells(_t(spark, data_dir, "index_docs"), dims=DIMS)
+        cells.write.mode("overwrite").parquet(path + "/cells")
+        centroids.withColumn("encoder", F.lit(encoder)).write.mode("overwrite").parquet(path + "/centroids")
+        cells.unpersist()
+        centroids.unpersist()
+    centroids = spark.read.parquet(path + "/centroids")
+    if others := centroids.filter(F.col("encoder") != encoder).select("encoder").first():
+        raise ValueError(f"these cells were built for vectors of {others[0]!r}, not {encoder!r}")
+    return spark.read.parquet(path + "/cells"), centroids.drop("encoder")
 
 
 def build_vector_cells(spark: SparkSession, data_dir: str) -> DataFrame:

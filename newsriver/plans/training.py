@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from newsriver.operators import classify as C
 from newsriver.operators.embed import INDEX_ENCODER, EncoderSpec
 from newsriver.session import table_path, use_utc, work_path
-from newsriver.sources.tables import read_table
+from newsriver.sources.tables import read_table, table_version
 
 ID_COLUMNS = ["df_index", "Text", "Category"]
 
@@ -159,13 +158,8 @@ def train_topic_classifier(spark: SparkSession, data_dir: str, path: str | None
 
 def topic_models(spark: SparkSession, data_dir: str, encoder: EncoderSpec = INDEX_ENCODER) -> C.TopicModels:
     """Models trained from ``data_dir``'s training table, saved once and loaded afterwards."""
-    src = table_path(data_dir, "training_texts")
-    try:
-        stat = os.stat(src)
-        stamp = f"{stat.st_size}-{stat.st_mtime_ns}"
-    except OSError:
-        stamp = "remote"
-    key = hashlib.sha1(f"{os.path.abspath(src)}|{stamp}|{encoder.to_json()}".encode()).hexdigest()[:16]
+    version = table_version(spark, table_path(data_dir, "training_texts"))
+    key = hashlib.sha1(f"{version}|{encoder.to_json()}".encode()).hexdigest()[:16]
     path = work_path(spark, "models", key, fresh=False)
     try:
         models = C.TopicModels.load(spark, path)

@@ -30,6 +30,12 @@ def write_partitioned(df: DataFrame, path: str, *partition_by: str) -> None:
      .partitionBy(*partition_by).parquet(path))
 
 
+def saved(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` and read it back, so that whatever uses it twice computes it once."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
