@@ -59,7 +59,7 @@ class ToxicityModel:
     other: float
     k: float = 1.0
     slope: float = 1.0
-    middle: float = 0.0
+    middle: float = 5.0
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * (evidence - self.middle), -50, 50)))
@@ -79,9 +79,10 @@ class ToxicityModel:
                 best = maximal_segments((own - bounds[r]).tolist(), self.scores[at[own]].tolist(), self.other)
                 chance = np.log(self.k * max(n, 1))
                 found = [(a, b, s) for a, b, s in best if s - chance >= -np.log(CHANCE)]
-                top = max((s for _, _, s in best), default=0.0) - chance
+                # Without any telling word there is no evidence, however short the text.
+                top = max((s - chance for _, _, s in best), default=0.0)
                 n_words.append(n)
-                evidence.append(float(max(top, sum(s - chance for _, _, s in found))))
+                evidence.append(float(max(0.0, top, sum(s - chance for _, _, s in found))))
                 passages.append([{"first": a, "end": b, "score": s} for a, b, s in found])
         return [n_words, evidence, self.probability(np.array(evidence)).tolist(), passages]
 
@@ -115,14 +116,31 @@ def maximal_segments(places: list[int], scores: list[float], other: float) -> li
 def train(documents: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text") -> ToxicityModel:
     """Word scores and calibration from the labelled documents outside the held-out fold.
 
-    Only the words and labels of these documents are used.  Without labels of
-    both kinds the model finds nothing toxic.
+    Only the words and labels of these documents are used.  Of near copies one
+    counts, or else every word of an often copied toxic text would look toxic.
+    Without labels of both kinds the model finds nothing toxic.
     """
-    known = labelled(documents.select(F.col(f"`{key}`").alias(key), F.col(f"`{text}`").cast("string").alias("text")), labels, label, key)
-    model = word_scores(known.filter(F.col("fold") != CALIBRATION_FOLD).select("text", "label"))
+    texts = documents.select(F.col(f"`{key}`").alias(key), F.col(f"`{text}`").cast("string").alias("text"))
+    known = labelled(texts, labels, label, key)
+    taught = labelled(texts, labels.join(first_copies(known.filter(F.col("fold") != CALIBRATION_FOLD), key), key, "left_semi"), label, key)
+    model = word_scores(taught.select("text", "label"))
     return calibrated(model, known.filter(F.col("fold") == CALIBRATION_FOLD).select("text", "label"))
 
 
+def first_copies(known: DataFrame, key: str) -> DataFrame:
+    """The smallest key of each group of texts that have the same least shingle of three words, as near copies mostly do."""
+
+    def least(texts: pa.Array) -> list:
+        found = []
+        for block in W.blocks(texts, W.ALPHANUMERIC):
+            every, bounds = W.shingles(block.hashes, 3), block.bounds.tolist()
+            found += [int(every[a:b - 2].min() >> np.uint64(1)) if b - a > 2 else None for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        return [found]
+
+    signed = map_texts(known, lambda: least, "shingle long", keep=[key]).filter("found.shingle is not null")
+    return signed.groupBy("found.shingle").agg(F.min(f"row.{key}").alias(key)).select(key)
+
+
 def word_scores(known: DataFrame) -> ToxicityModel:
     """Log-odds of each word that tells toxic from clean documents, counted once in a document."""
     ship_package(known.sparkSession)
@@ -179,15 +197,33 @@ def calibrated(model: ToxicityModel, known: DataFrame) -> ToxicityModel:
     return model
 
 
-def logistic(x: np.ndarray, positive: np.ndarray, n: np.ndarray, steps: int = 50, ridge: float = 0.05) -> tuple[float, float]:
-    """Slope and middle of the curve through ``positive`` of ``n`` cases at each ``x``, kept rising and finite by a weak prior."""
-    beta, design = np.array([1.0, -2.0]), np.column_stack([x, np.ones(len(x))])
-    prior = np.array([1.0, -2.0])
-    for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(design @ beta, -50, 50)))
-        slope = design.T @ (positive - n * p) - ridge * (beta - prior)
-        beta = beta + np.linalg.solve((design * (n * p * (1 - p))[:, None]).T @ design + ridge * np.eye(2), slope).clip(-2, 2)
-    return max(float(beta[0]), 0.05), float(-beta[1] / max(beta[0], 0.05))
+def logistic(x: np.ndarray, positive: np.ndarray, n: np.ndarray, ridge: float = 0.05) -> tuple[float, float]:
+    """Slope and middle of the likeliest rising curve through ``positive`` of ``n`` cases at each ``x``.
+
+    Newton's method on standardized values, with steps halved until they help;
+    ``ridge`` keeps the slope finite where a threshold separates the classes.
+    """
+    mean = np.average(x, weights=n)
+    scale = max(np.sqrt(np.average((x - mean) ** 2, weights=n)), 1e-3)
+    design = np.column_stack([(x - mean) / scale, np.ones(len(x))])
+    penalty = ridge * np.array([1.0, 0.1])
+
+    def loss(beta: np.ndarray) -> float:
+        z = design @ beta
+        return float((n * np.logaddexp(0, z) - positive * z).sum() + (penalty * beta ** 2).sum() / 2)
+
+    beta = np.array([1.0, np.log((positive.sum() + 0.5) / (n.sum() - positive.sum() + 0.5))])
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-np.clip(design @ beta, -500, 500)))
+        step = np.linalg.solve((design * (n * p * (1 - p))[:, None]).T @ design + np.diag(penalty) + 1e-9 * np.eye(2),
+                               design.T @ (positive - n * p) - penalty * beta)
+        while loss(beta + step) > loss(beta) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        beta = beta + step
+        if np.abs(step).max() < 1e-6:
+            break
+    slope = max(float(beta[0]), 0.05) / scale
+    return slope, float(mean - beta[1] / slope)
 
 
 def score(documents: DataFrame, model: ToxicityModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
