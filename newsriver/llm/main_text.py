@@ -21,8 +21,10 @@ AT_A_TIME = 500
 
 def train(pages: DataFrame, html: str = "html", seed: int = 0) -> BlockLabeller:
     """A labeller for pages like these, from made-up layouts filled with the words of ``SAMPLE_PAGES`` of them."""
-    html = F.col(f"`{html}`").cast("string")
-    sample = pages.select(html.alias("html")).filter("html is not null").orderBy(F.xxhash64("html"), "html").limit(SAMPLE_PAGES).collect()
+    hashed = pages.select(F.col(f"`{html}`").cast("string").alias("html")).filter("html is not null").withColumn("hash", F.xxhash64("html"))
+    # The smallest hashes first, so that only the chosen pages reach the driver.
+    last = hashed.select("hash").distinct().orderBy("hash").limit(SAMPLE_PAGES).agg(F.max("hash")).first()[0]
+    sample = hashed.filter(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"]).orderBy("hash").collect() if last is not None else []
     words = [w for r in sample for b in text_blocks(r.html) for w in b.text.split()] or ["text"]
     rng, labeller = random.Random(seed), BlockLabeller(seed)
     labeller.fit([layout(rng, words) for _ in range(LAYOUTS)])

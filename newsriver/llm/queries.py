@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsriver.llm import decontaminate, jaccard_join, main_text, mixing, nearest, quality, toxicity
+from newsriver.llm import decontaminate, jaccard_join, main_text, nearest, quality, stages, toxicity
 from newsriver.llm import license_scan as licenses
 from newsriver.llm import line_dedup as repeats
 from newsriver.llm.labels import fold
@@ -39,10 +39,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, data_dir: str, exponent: float = 0.7) -> DataFrame:
     """A training mix of the size of the corpus in which sources count as their size to the power ``exponent``."""
-    documents = read_table(spark, data_dir, "documents")
-    sizes = mixing.source_sizes(documents)
-    mixed = mixing.mix(documents, sizes, mixing.tempered_weights(sizes, exponent))
-    return mixed.select("row.*", "copy")
+    return stages.mix_sources(spark, read_table(spark, data_dir, "documents"), data_dir, exponent)
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,11 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str, exponent: float = 0.7) -> DataFrame:
-    """Repeat or leave out documents so that sources count as their size to the power ``exponent``, in random order."""
-    sizes = mixing.source_sizes(docs)
-    return mixing.mix(docs, sizes, mixing.tempered_weights(sizes, exponent)).select("row.*", "copy")
+    """Repeat or leave out documents so that sources count as their size to the power ``exponent``, in random order.
+
+    ``copy`` numbers the repeats of a document from 0; it gets another name if ``docs`` has such a column.
+    """
+    sizes, number = mixing.source_sizes(docs), "copy"
+    while number in docs.columns:
+        number += "_"
+    return mixing.mix(docs, sizes, mixing.tempered_weights(sizes, exponent)).select("row.*", F.col("copy").alias(number))
