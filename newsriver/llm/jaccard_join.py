@@ -1,17 +1,16 @@
 """Documents that share most of their word n-grams, by an exact Jaccard join.
 
 1. Texts with equal sets of shingles become one class; the rest works on classes.
-2. The 32 smallest shingle hashes of each class are a random sample of its set.
-   A class of which the sample has nearly nothing in common with others has no
-   partner: similar sets share three quarters of it, so that fewer than five
-   common ones have a chance below 1e-9.  Most texts stop here.
-3. The shingles of the others are counted and ordered from rare to common.  Two
-   sets can only be similar if they share a shingle in their first part (prefix
-   filter).  In this order passages that many documents quote come last, so
-   they bring nothing together unless they make up most of a text.
+2. The 40 smallest shingle hashes of each class are a random sample of its set.
+   Of the 40 smallest hashes in either of two similar sets, three quarters are
+   expected in both; fewer than 12 have a chance below 1e-9.
+3. The samples are ordered from rare to common shingles.  Two of them can only
+   have 12 in common if they share one in their first part (prefix filter).
+   Shingles that are in no other sample count as the rarest and passages that
+   many documents quote come last, so most texts meet no other here.
 4. Classes that meet in this way, directly or through others, form a block.
-   Each block is joined exactly by a prefix tree.  Large blocks are cut into
-   parts of bounded size, and every pair of parts is joined.
+   The whole sets of a block are joined exactly by a prefix tree.  Large blocks
+   are cut into parts of bounded size, and every pair of parts is joined.
 5. Links make components.  Only spanning edges leave a task, never all pairs.
 """
 
@@ -31,7 +30,7 @@ from newsriver.llm.prefix_tree import PrefixTree
 from newsriver.llm.rows import map_texts, stored
 from newsriver.session import ship_package
 
-SAMPLE, IN_COMMON = 32, 5
+SAMPLE, IN_COMMON = 40, 12
 #: Most sets, and most of their shingles, that one task joins at a time.
 PART_SETS, PART_SHINGLES = 2_000, 1_000_000
 #: Most document ids that are broadcast to pick out their texts; with more, both sides are shuffled.
@@ -86,51 +85,41 @@ def link(documents: DataFrame, percent: int = 75, size: int = 5, key: str = "doc
 
 def similar_classes(rows: DataFrame, members: DataFrame, percent: int, size: int) -> DataFrame:
     """``(id, component, links)`` of the classes that have a similar one."""
-    ordered = stored(by_rarity(shingles_of(rows, partner_candidates(members, percent), size)), "ordered_sets")
-    needed = F.ceil(F.col("n") * percent / 100)
-    prefixes = ordered.select("id", F.explode(F.slice("shingles", 1, F.greatest(F.lit(0), F.size("shingles") - needed + 1).cast("int"))).alias("shingle"))
-    first = prefixes.groupBy("shingle").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first != last")
-    blocks = components(prefixes.join(first, "shingle").select(F.col("id").alias("a"), F.col("first").alias("b")))
-    found = stored(joined_blocks(ordered.join(blocks, "id"), percent), "links")
+    classes = members.filter("sample is not null").dropDuplicates(["id"]).select("id", F.col("n_shingles").alias("n"), "copies", "sample")
+    blocks = components(meetings(by_rarity(classes), percent))
+    found = stored(joined_blocks(rows, blocks.join(classes.drop("sample"), "id"), percent, size), "links")
     whole = components(found.select(F.col("id").alias("a"), F.col("least").alias("b")))
     return (found.groupBy("id").agg(F.sum("links").alias("links")).join(whole, "id")
             .select("id", F.col("root").alias("component"), "links"))
 
 
-def partner_candidates(members: DataFrame, percent: int) -> DataFrame:
-    """``(id, n, copies)`` of the classes whose sample has enough in common with those of others."""
-    sampled = members.filter("sample is not null").select("id", "n_shingles", "copies", F.explode("sample").alias("shingle"))
-    common = sampled.groupBy("shingle").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a != b").select("shingle")
-    enough = F.least(F.lit(IN_COMMON), F.ceil(F.col("n") * percent / 100))
-    return (sampled.join(common, "shingle").groupBy("id").agg(F.min("n_shingles").alias("n"), F.min("copies").alias("copies"), F.count(F.lit(1)).alias("common"))
-            .filter(F.col("common") >= enough).drop("common"))
-
-
-def shingles_of(rows: DataFrame, chosen: DataFrame, size: int) -> DataFrame:
-    """``chosen`` with their sets of shingles, read again from the texts."""
-    chosen = stored(chosen, "candidates")
-    if chosen.count() <= BROADCAST_IDS:
-        chosen = F.broadcast(chosen)
-    texts = rows.join(chosen, rows["key"] == chosen["id"]).select("id", "n", "copies", "text")
-    sets = lambda texts: [[s.view(np.int64) for s in shingle_sets(texts, size)]]
-    return (map_texts(texts, lambda: sets, "shingles array<long>", keep=["id", "n", "copies"]).select("row.*", "found.shingles")
-            .filter(F.size("shingles") == F.col("n")))
+def by_rarity(classes: DataFrame) -> DataFrame:
+    """``(id, n, common)``: the shingles of each sample that others have too, from rare to common."""
+    single = classes.select("id", "n", F.explode("sample").alias("shingle"))
+    counts = single.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1")
+    ranked = F.array_sort(F.collect_list(F.struct("sets", "shingle")))
+    return single.join(counts, "shingle").groupBy("id", "n").agg(ranked["shingle"].alias("common"))
 
 
-def by_rarity(sets: DataFrame) -> DataFrame:
-    """The sets without shingles that are in no other set, the others ordered from rare to common."""
-    single = sets.select("id", "n", "copies", F.explode("shingles").alias("shingle"))
-    counts = single.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1")
-    ranked = F.array_sort(F.collect_set(F.struct("sets", "shingle")))
-    return single.join(counts, "shingle").groupBy("id", "n", "copies").agg(ranked["shingle"].alias("shingles"))
+def meetings(ordered: DataFrame, percent: int) -> DataFrame:
+    """Edges ``(a, b)`` from each class to the first one that shares a shingle of its sample's first part."""
+    needed = F.least(F.lit(IN_COMMON), F.ceil(F.col("n") * percent / 100))
+    first_part = F.slice("common", 1, F.greatest(F.lit(0), F.size("common") - needed + 1).cast("int"))
+    prefixes = stored(ordered.select("id", F.explode(first_part).alias("shingle")), "prefixes")
+    first = prefixes.groupBy("shingle").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first != last")
+    return prefixes.join(first, "shingle").select(F.col("id").alias("a"), F.col("first").alias("b"))
 
 
-def joined_blocks(sets: DataFrame, percent: int) -> DataFrame:
+def joined_blocks(rows: DataFrame, chosen: DataFrame, percent: int, size: int) -> DataFrame:
     """``(id, least, links)``: from each task and set, an edge that keeps its component together, and the documents it links with there."""
-    ship_package(sets.sparkSession)
-    parts = sets.groupBy("root").agg(F.ceil(F.greatest(F.count(F.lit(1)) / PART_SETS, F.sum(F.size("shingles")) / PART_SHINGLES)).cast("int").alias("parts"))
-    placed = sets.join(parts, "root").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-    tasks = (placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    ship_package(rows.sparkSession)
+    parts = chosen.groupBy("root").agg(F.ceil(F.greatest(F.count(F.lit(1)) / PART_SETS, F.sum("n") / PART_SHINGLES)).cast("int").alias("parts"))
+    chosen = stored(chosen.join(parts, "root").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")), "blocks")
+    small = F.broadcast(chosen) if chosen.count() <= BROADCAST_IDS else chosen
+    texts = rows.join(small, rows["key"] == small["id"])
+    make = lambda: lambda texts: [[s.view(np.int64) for s in shingle_sets(texts, size)]]
+    sets = map_texts(texts, make, "shingles array<long>", keep=chosen.columns).select("row.*", "found.shingles").filter(F.size("shingles") == F.col("n"))
+    tasks = (sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .select(F.xxhash64("root", F.least("part", "other"), F.greatest("part", "other")).alias("task"), (F.col("part") != F.col("other")).alias("across"),
                      "part", "id", "n", "copies", "shingles"))
 
@@ -138,7 +127,7 @@ def joined_blocks(sets: DataFrame, percent: int) -> DataFrame:
         for group in grouped(batches, "task"):
             yield joined(group, percent)
 
-    kind = sets.schema["id"].dataType.simpleString()
+    kind = chosen.schema["id"].dataType.simpleString()
     return tasks.repartition("task").sortWithinPartitions("task").mapInArrow(run, f"id {kind}, least {kind}, links long")
 
 
@@ -159,7 +148,8 @@ def grouped(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table
 
 
 def joined(group: pa.Table, percent: int) -> pa.RecordBatch:
-    order = np.argsort(group["id"].to_numpy(), kind="stable")
+    # A repeated row would count twice.
+    _, order = np.unique(group["id"].to_numpy(), return_index=True)
     group = group.take(pa.array(order))
     shingles = group["shingles"].combine_chunks()
     cuts = shingles.offsets.to_numpy()
