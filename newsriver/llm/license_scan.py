@@ -26,7 +26,7 @@ from newsriver.llm.license_templates import TEMPLATES
 SHINGLE = 3
 BANDS = 40
 #: Share of a template's shingles that a document must hold.
-CONTAINMENT = 0.9
+CONTAINMENT = 0.8
 
 
 def plain_words(text: str) -> list[str]:

@@ -30,4 +30,10 @@ def test_containment_and_markers(spark):
     for _, text in TEMPLATES:
         own = license_scan.plain_words(text)
         shingles = [set(own[i:i + 3]) for i in range(len(own) - 2)]
-        assert sum(not s & chosen for s in shingles) < 0.9 * len(shingles)
+        assert sum(not s & chosen for s in shingles) < 0.8 * len(shingles)
+
+
+def test_slightly_changed_statements_are_found(spark):
+    rows = [(1, "This software is licensed under the GNU General Public License, version 3."), (2, "Released under the Apache License, Version 2.0.")]
+    found = license_scan.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.key, r.license) for r in found} == {(1, "gpl-3.0"), (2, "apache-2.0")}
