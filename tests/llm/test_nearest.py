@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from newsriver.llm import nearest
@@ -34,6 +35,24 @@ def test_recall_on_the_whole_table(spark, sf001):
     assert hits >= 0.9 * 20 * len(expected)
 
 
+@pytest.mark.parametrize("spread", ["one long", "all differ"])
+def test_recall_with_unequal_lengths(spark, monkeypatch, spread):
+    monkeypatch.setattr(nearest, "FEW", 50)
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(40, 32))[rng.integers(0, 40, 1500)] + 0.7 * rng.normal(size=(1500, 32))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors *= np.where(np.arange(1500) == 7, 10, 1)[:, None] if spread == "one long" else np.exp(rng.normal(0, 0.5, 1500))[:, None]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest.search(frame, F.col("vec_id") % 20 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(75), np.arange(0, 1500, 20)] = -np.inf
+    expected = np.argsort(-scores, axis=1)[:, :20]
+    assert all(len(found[20 * i]) == 20 for i in range(75))
+    assert sum(len(found[20 * i] & set(e.tolist())) for i, e in enumerate(expected)) >= 0.9 * 20 * 75
+
+
 def test_odd_vectors_and_large_groups_of_copies(spark, monkeypatch):
     monkeypatch.setattr(nearest, "PART", 7)
     rng = np.random.default_rng(2)
