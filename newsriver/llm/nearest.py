@@ -11,7 +11,8 @@ The largest inner product is the smallest angle only among vectors of one
 length.  So the vectors are divided into bands of nearly equal length, and those
 of a band get one more component that makes them all as long as its longest.
 All bands share the cells, so a query searches every band at once.  Bands of few
-vectors, such as the longest ones, are compared with every query.
+vectors, such as the longest ones, are compared with every query.  A query that
+still finds too few is compared with all vectors.
 
 Each cell meets its queries in a task of its own.  Cells with many vectors or
 queries are cut into parts, so a task's size is bounded.
@@ -112,7 +113,14 @@ def search(vectors: DataFrame, queries: Column, k: int = 20, key: str = "vec_id"
     stored_rows = rows.dropDuplicates(["id", "vector"]).withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1)
     sides = [stored(in_cells(side.select("id", "vector"), longest, query), name)
              for side, query, name in ((stored_rows, False, "vector_cells"), (rows.filter("query").dropDuplicates(["id"]), True, "query_cells"))]
-    return compared(*sides, k)
+    found = stored(compared(*sides, k), "neighbours")
+    short = sides[1].filter(F.col("cell") == EVERY).join(found.filter(F.col("rank") == k).select("query_id"), F.col("id") == F.col("query_id"), "left_anti")
+    if short.isEmpty():
+        return found
+    # The first table and the cell for every query hold each vector once.
+    once = sides[0].filter(F.col("cell") < 2 * padded(size.n)).withColumn("cell", F.lit(EVERY))
+    enough = found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti")
+    return enough.unionByName(compared(once, short, k))
 
 
 def compared(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:

@@ -53,6 +53,20 @@ def test_recall_with_unequal_lengths(spark, monkeypatch, spread):
     assert sum(len(found[20 * i] & set(e.tolist())) for i, e in enumerate(expected)) >= 0.9 * 20 * 75
 
 
+@pytest.mark.parametrize("few", [0, 2000])
+@pytest.mark.parametrize("n", [15, 60])
+def test_every_query_gets_its_neighbours(spark, monkeypatch, few, n):
+    monkeypatch.setattr(nearest, "FEW", few)
+    monkeypatch.setattr(nearest, "PART", 7)
+    # All but the first lie on the far side of it, where it doesn't look.
+    rng = np.random.default_rng(6)
+    rows = [(i, (np.eye(64)[0] * (-1 if i else 1) + rng.normal(size=64) * 0.01).tolist()) for i in range(n)]
+    found = nearest.search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") < 3).collect()
+    expected = exact([(i, v, i < 3) for i, v in rows], 20)
+    assert [(r.vec_id, r.score) for r in sorted(found, key=lambda r: r.rank) if r.query_id == 0] == expected[0]
+    assert len(found) == 3 * min(20, n - 1)
+
+
 def test_odd_vectors_and_large_groups_of_copies(spark, monkeypatch):
     monkeypatch.setattr(nearest, "PART", 7)
     rng = np.random.default_rng(2)
