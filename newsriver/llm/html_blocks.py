@@ -16,8 +16,9 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 DEPTH = 16
 
 TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)
-    | <({RAW})\b.*?(?:</\1\s*>|\Z)
-    | <(/?)([a-z][a-z0-9]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>
+    | <svg(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*+(?<=/)>
+    | <({RAW})(?=[\s/>]).*?(?:</\1\s*>|\Z)
+    | <(/?)([a-z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>
     | <[!?/][^>]*>""", re.X | re.S | re.I)
 NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 

@@ -25,6 +25,13 @@ def test_blocks_of_broken_markup():
     assert len(text_blocks("<div>" * 20_000 + "x" + "<p>y" * 20_000)) == 20_001
 
 
+def test_custom_elements_and_empty_drawings():
+    for tag in ('<svg-icon name="x"></svg-icon>', "<select-box>", "<title-bar></title-bar>", '<svg class="a>b" />', "<svg/>", "<svg><path/></svg>", "<a-mark></a-mark>"):
+        blocks = text_blocks(f"<p>one {tag} two<p>three")
+        assert [(b.text, b.linked) for b in blocks] == [("one two", 0), ("three", 0)], tag
+    assert [b.text for b in text_blocks("<p>one<svg width=5><text>no</text></svg> two<li-icon>three</li-icon>")] == ["one twothree"]
+
+
 def test_gradients_match_differences():
     rng = random.Random(1)
     blocks, labels = layout(rng, ["a", "b", "c"])
