@@ -1,9 +1,10 @@
 """Documents that share most of their word n-grams, by an exact Jaccard join.
 
 1. Texts with equal sets of shingles become one class; the rest works on classes.
-2. The 40 smallest shingle hashes of each class are a random sample of its set.
-   Of the 40 smallest hashes in either of two similar sets, three quarters are
-   expected in both; fewer than 12 have a chance below 1e-9.
+2. The smallest shingle hashes of each class are a random sample of its set.
+   Of the smallest hashes in either of two similar sets, a share as large as
+   their similarity is expected in both.  The sample is so large that fewer than
+   12 have a chance below 1e-9: 40 hashes for a similarity of 0.75, more for less.
 3. The samples are ordered from rare to common shingles.  Two of them can only
    have 12 in common if they share one in their first part (prefix filter).
    Shingles that are in no other sample count as the rarest and passages that
@@ -17,6 +18,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +32,8 @@ from newsriver.llm.prefix_tree import PrefixTree
 from newsriver.llm.rows import map_texts, stored
 from newsriver.session import ship_package
 
-SAMPLE, IN_COMMON = 40, 12
+#: Sampled shingles that two similar sets have in common, but for a chance of at most ``MISSED``.
+IN_COMMON, MISSED = 12, 1e-9
 #: Most sets, and most of their shingles, that one task joins at a time.
 PART_SETS, PART_SHINGLES = 2_000, 1_000_000
 #: Most document ids that are broadcast to pick out their texts; with more, both sides are shuffled.
@@ -48,12 +51,22 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
                 yield W.shingles(block.hashes[a:b], b - a) if b > a else every[:0]
 
 
-def signatures(texts: pa.Array, size: int) -> list:
+def sample_size(percent: int) -> int:
+    """The least multiple of 40 that leaves a chance below ``MISSED`` of fewer than ``IN_COMMON`` in common."""
+    if not 0 < percent <= 100:
+        raise ValueError(f"percent must be above 0 and at most 100, not {percent}")
+    share, n = percent / 100, 40
+    while sum(math.comb(n, i) * share ** i * (1 - share) ** (n - i) for i in range(IN_COMMON)) >= MISSED:
+        n += 40
+    return n
+
+
+def signatures(texts: pa.Array, size: int, sample: int) -> list:
     n, digests, samples = [], [], []
     for shingles in shingle_sets(texts, size):
         n.append(len(shingles))
         digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
-        samples.append(shingles[:SAMPLE].view(np.int64))
+        samples.append(shingles[:sample].view(np.int64))
     return [n, digests, samples]
 
 
@@ -71,7 +84,8 @@ def link(documents: DataFrame, percent: int = 75, size: int = 5, key: str = "doc
     have that text, but names none itself.
     """
     rows = documents.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("string").alias("text"))
-    signed = stored(map_texts(rows, lambda: lambda texts: signatures(texts, size), "n long, digest binary, sample array<long>", keep=["key"])
+    sample = sample_size(percent)
+    signed = stored(map_texts(rows, lambda: lambda texts: signatures(texts, size, sample), "n long, digest binary, sample array<long>", keep=["key"])
                     .select("row.key", "found.*"), "signatures")
     classes = (signed.filter("key is not null and digest is not null").groupBy("digest")
                .agg(F.min("key").alias("id"), F.min("n").alias("n"), F.count(F.lit(1)).alias("copies")))

@@ -57,6 +57,16 @@ def test_same_components_as_all_pairs(spark, documents, monkeypatch, part):
     assert found == brute_force(documents)
 
 
+def test_pairs_at_a_low_threshold(spark):
+    # Each pair shares 60 of its 200 words.
+    rows = [(2 * i + j, " ".join(f"w{i}x{n}" for n in range(70 * j, 70 * j + 130))) for i in range(30) for j in (0, 1)]
+    found = jaccard_join.link(spark.createDataFrame(rows, "doc_id long, text string"), percent=30, size=1).collect()
+    assert {r.key: r.component for r in found} == {k: k - k % 2 for k, _ in rows}
+    assert jaccard_join.sample_size(75) == 40
+    with pytest.raises(ValueError):
+        jaccard_join.sample_size(0)
+
+
 def test_repeated_and_missing_keys(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (5, "a b c d e f"), (6, None)]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
