@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsriver.llm import decontaminate, jaccard_join, main_text, nearest, quality, stages, toxicity
+from newsriver.llm import decontaminate, fill_in_middle, jaccard_join, main_text, nearest, quality, stages, toxicity
 from newsriver.llm import license_scan as licenses
 from newsriver.llm import line_dedup as repeats
 from newsriver.llm.labels import fold
@@ -77,3 +77,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     found = main_text.extract(pages, main_text.train(pages), keep=["page_id", "url"])
     return found.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def gap_filling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut into prefix, middle and suffix, with digests of the new text and of the one restored from it."""
+    made = fill_in_middle.cut(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return made.select("row.doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+                       digest(fill_in_middle.restored(F.col("form"), F.col("output"))).alias("restored_sha256"))
