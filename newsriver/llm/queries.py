@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsriver.llm import decontaminate, fill_in_middle, jaccard_join, main_text, nearest, quality, stages, toxicity
+from newsriver.llm import decontaminate, fill_in_middle, jaccard_join, main_text, nearest, quality, secret_scan, stages, toxicity
 from newsriver.llm import license_scan as licenses
 from newsriver.llm import line_dedup as repeats
 from newsriver.llm.labels import fold
 from newsriver.llm.rows import stored
+from newsriver.llm.secret_rules import GENERAL
 from newsriver.sources.tables import read_table
 
 
@@ -85,3 +86,13 @@ def gap_filling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = lambda text: F.sha2(text.cast("binary"), 256)
     return made.select("row.doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
                        digest(fill_in_middle.restored(F.col("form"), F.col("output"))).alias("restored_sha256"))
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places of secrets in every document, as ``kind:start:end``, with counts and a digest of the general kinds."""
+    found = secret_scan.scan(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    places = lambda of: F.array_join(F.transform(of, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    of_kind = lambda *kinds: F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+    general = [r.kind for r in GENERAL]
+    return found.select("row.doc_id", *[F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in general],
+                        F.sha2(places(of_kind(*general)), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
