@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 #: Words that a run of lines has at least if it is to count as a repeated passage.
 MIN_WORDS = 50
+#: What ``\\s`` matches: the words of a line are what lies between.
+WHITE_SPACE = " \t\n\v\f\r"
 
 
 def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -27,14 +29,15 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS, key: str =
 
     A line is deleted if it belongs to a run of lines of ``min_words`` words or
     more that occurs earlier, in order of key and line.  Lines are equal if
-    they are without outer spaces; blank lines don't count.  Overlapping
+    they are without outer white space; blank lines don't count and
+    go with the run that they are in.  Overlapping
     repeats, like one line many times over, are cut down to their beginning.
 
     Rows that are equal in key and text are one document.  Rows that share only
     the key, or have none, are told apart by ``digest``, the hash of the text.
     """
     lines = (identified(documents, key, text).select("key", "digest", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-             .select("key", "digest", "line", F.trim("text").alias("text")).filter("text != ''")
+             .select("key", "digest", "line", F.trim("text", F.lit(WHITE_SPACE)).alias("text")).filter("text != ''")
              .select("key", "digest", "line", F.xxhash64("text").alias("hash"), F.size(F.split("text", r"\s+")).cast("long").alias("words"))
              .repartition("key", "digest").dropDuplicates(["key", "digest", "line"]))
     in_order = Window.partitionBy("key", "digest").orderBy("line")

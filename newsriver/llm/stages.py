@@ -24,7 +24,7 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str, th
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that repeat earlier text; documents of which nothing is left go."""
     found = line_dedup.without_repeats(docs)
-    left = found.filter((F.col("n_deleted") == 0) | (F.trim("text") != ""))
+    left = found.filter((F.col("n_deleted") == 0) | (F.trim("text", F.lit(line_dedup.WHITE_SPACE)) != ""))
     return left.select(*with_text(docs, F.col("text")))
 
 
