@@ -32,6 +32,22 @@ def test_custom_elements_and_empty_drawings():
     assert [b.text for b in text_blocks("<p>one<svg width=5><text>no</text></svg> two<li-icon>three</li-icon>")] == ["one twothree"]
 
 
+def test_nothing_is_lost_after_odd_markup():
+    for odd in ("<!-->", "<!--->", "<!-- a --!>", "<!---->", "<object data=x>", "<select><option>", "<template>", "<object><object></object>", "<svg>"):
+        text = " ".join(b.text for b in text_blocks(f"<p>one</p>{odd}<p>two</p><div>three"))
+        assert text.endswith("two three"), odd
+    for left_out in ("<object><p>no</object>", "<select><option>no<option>no</select>", "<svg><svg>no</svg>no</svg>", "<!-- no -- > no -->", "<textarea><p>no</textarea>"):
+        assert [b.text for b in text_blocks(f"<p>one {left_out}two")] == ["one two"], left_out
+
+
+def test_all_names_around_a_block():
+    page = '<div class="comments">' + "<div>" * 30 + "<p>deep</p>" + "</div>" * 31 + "<ul class=menu><li>a<li class=x>b<ul><li>c</ul><li>d</ul><table><tr><td>e<td>f<tr><td>g</table>"
+    assert [(b.text, b.path) for b in text_blocks(page)] == [
+        ("deep", "div comments/div/p"), ("a", "ul menu/li"), ("b", "ul menu/li x"), ("c", "ul menu/li x/ul/li"), ("d", "ul menu/li"),
+        ("e", "table/tr/td"), ("f", "table/tr/td"), ("g", "table/tr/td")]
+    assert len(text_blocks("<div>" * 20_000 + "<li>x</li></b>" * 20_000)) == 20_000
+
+
 def test_gradients_match_differences():
     rng = random.Random(1)
     blocks, labels = layout(rng, ["a", "b", "c"])
