@@ -116,53 +116,64 @@ def maximal_segments(places: list[int], scores: list[float], other: float) -> li
 def train(documents: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text") -> ToxicityModel:
     """Word scores and calibration from the labelled documents outside the held-out fold.
 
-    Only the words and labels of these documents are used.  Of near copies one
-    counts, or else every word of an often copied toxic text would look toxic.
-    Without labels of both kinds the model finds nothing toxic.
+    Only the words and labels of these documents are used.  Near copies with
+    the same label share the weight of one document, or else every word of an
+    often copied toxic text would look toxic.  Without labels of both kinds the
+    model finds nothing toxic.
     """
     texts = documents.select(F.col(f"`{key}`").alias(key), F.col(f"`{text}`").cast("string").alias("text"))
     known = labelled(texts, labels, label, key)
-    taught = labelled(texts, labels.join(first_copies(known.filter(F.col("fold") != CALIBRATION_FOLD), key), key, "left_semi"), label, key)
-    model = word_scores(taught.select("text", "label"))
+    taught = known.filter(F.col("fold") != CALIBRATION_FOLD)
+    weights = copy_weights(taught, key).withColumnRenamed(key, "copy")
+    taught = taught.join(weights, taught[key] == weights["copy"], "left").select("text", "label", F.coalesce("weight", F.lit(1.0)).alias("weight"))
+    model = word_scores(taught)
     return calibrated(model, known.filter(F.col("fold") == CALIBRATION_FOLD).select("text", "label"))
 
 
-def first_copies(known: DataFrame, key: str) -> DataFrame:
-    """The smallest key of each group of texts that have the same least shingle of three words, as near copies mostly do."""
+def copy_weights(taught: DataFrame, key: str) -> DataFrame:
+    """``(key, weight)`` for every text that has near copies with its label: one divided by their number.
+
+    Near copies mostly have the same least shingle of three words.  Of shorter
+    texts all words count.
+    """
 
     def least(texts: pa.Array) -> list:
         found = []
         for block in W.blocks(texts, W.ALPHANUMERIC):
-            every, bounds = W.shingles(block.hashes, 3), block.bounds.tolist()
-            found += [int(every[a:b - 2].min() >> np.uint64(1)) if b - a > 2 else None for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            every, bounds = {n: W.shingles(block.hashes, n) for n in (1, 2, 3)}, block.bounds.tolist()
+            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+                n = min(3, b - a)
+                found.append(int(every[n][a:b - n + 1].min() >> np.uint64(1)) if n else None)
         return [found]
 
-    signed = map_texts(known, lambda: least, "shingle long", keep=[key]).filter("found.shingle is not null")
-    return signed.groupBy("found.shingle").agg(F.min(f"row.{key}").alias(key)).select(key)
+    signed = map_texts(taught, lambda: least, "shingle long", keep=[key, "label"]).filter("found.shingle is not null")
+    signed = stored(signed.select(f"row.{key}", "row.label", "found.shingle"), "least_shingles")
+    groups = stored(signed.groupBy("shingle", "label").agg((1 / F.count(F.lit(1))).alias("weight")).filter("weight < 1"), "near_copies")
+    return signed.join(groups, ["shingle", "label"]).groupBy(key).agg(F.min("weight").alias("weight"))
 
 
 def word_scores(known: DataFrame) -> ToxicityModel:
-    """Log-odds of each word that tells toxic from clean documents, counted once in a document."""
+    """Log-odds of each word that tells toxic from clean documents, counted once in a document, by the documents' ``weight``."""
     ship_package(known.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            toxic = batch.column("label").to_numpy(zero_copy_only=False) == 1
+            weight = batch.column("weight").to_numpy(zero_copy_only=False)
+            toxic = weight * (batch.column("label").to_numpy(zero_copy_only=False) == 1)
             for block in W.blocks(batch.column("text"), W.ALPHANUMERIC):
                 keys = np.concatenate([block.hashes, *W.beginnings(block, BEGINNINGS[::-1])])
                 each = distinct_pairs(keys, np.tile(block.row, 1 + len(BEGINNINGS)))
-                own = toxic[block.first + each[:, 1].astype(np.int64)]
+                at = block.first + each[:, 1].astype(np.int64)
                 word, start = np.unique(each[:, 0], return_index=True)
-                total = np.diff(np.append(start, len(each)))
-                n = np.add.reduceat(own.astype(np.int64), start) if len(start) else total
+                total, n = (np.add.reduceat(w[at], start) if len(start) else np.zeros(0) for w in (weight, toxic))
                 yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n), pa.array(total - n)], ["word", "toxic", "clean"])
 
-    counts = known.mapInArrow(count, "word long, toxic long, clean long").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = known.mapInArrow(count, "word long, toxic double, clean double").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     counts = stored(counts, "word_counts")
     n_toxic, n_clean = counts.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum("clean"), F.lit(0))).first()
     if not n_toxic or not n_clean:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), OTHER)
-    toxic_documents = known.filter("label = 1").count()
+    toxic_documents = known.filter("label = 1").agg(F.sum("weight")).first()[0]
     prior = PRIOR * (F.col("toxic") + F.col("clean"))
     odds = lambda n, of: F.log((n + prior) / (F.lit(float(of)) * (1 + PRIOR)))
     ratio = odds(F.col("toxic"), n_toxic) - odds(F.col("clean"), n_clean)

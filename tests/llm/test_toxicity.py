@@ -1,3 +1,4 @@
+import math
 import random
 
 import pytest
@@ -49,3 +50,20 @@ def test_without_labels(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     model = toxicity.train(documents, labels)
     assert {r.found.score >= 0.5 for r in toxicity.score(documents, model).collect()} == {False}
+
+
+def test_copies_share_a_weight_and_no_text_is_left_out(spark):
+    copy = "the same few words again"
+    rows = [(1, copy, 1), (2, copy, 1), (3, copy, 0), (4, copy + " and more", 1), (5, "two words", 1), (6, "two words", 1), (7, "one", 0), (8, "", 0), (9, None, 1)]
+    taught = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    weights = {r.doc_id: r.weight for r in toxicity.copy_weights(taught, "doc_id").collect()}
+    assert weights[1] == weights[2] and weights[5] == weights[6] == 0.5 and not {3, 7, 8, 9} & set(weights)
+
+
+def test_word_scores_by_hand(spark):
+    """Words invented for the test: ``vile`` in 20 of 20 toxic texts and 1 of 40 clean ones."""
+    rows = [(f"vile words {i}", 1, 1.0) for i in range(18)] + [("vile words", 1, 0.5)] * 4 + [(f"clean words {i}", 0, 1.0) for i in range(39)] + [("vile words", 0, 1.0)]
+    model = toxicity.word_scores(spark.createDataFrame(rows, "text string, label int, weight double"))
+    total = {k: sum(w * len(set(t.split()) | {(n, x[:n]) for x in t.split() for n in toxicity.BEGINNINGS if len(x) >= n}) for t, y, w in rows if y == k) for k in (0, 1)}
+    vile = (math.log((20 + 0.1 * 21) / (total[1] * 1.1)) - math.log((1 + 0.1 * 21) / (total[0] * 1.1)))
+    assert any(s == pytest.approx(vile, abs=1e-6) for s in model.scores.tolist())
