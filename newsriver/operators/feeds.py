@@ -27,8 +27,8 @@ ATOM_PAGE_SCHEMA = ("entry array<struct<id string, published string, updated str
 # The declaration that binds a prefix to the Atom namespace.
 ATOM_PREFIX = r"""xmlns:([\w.-]+)\s*=\s*["']http://www\.w3\.org/2005/Atom["']"""
 
-# The last millisecond of the year 9999; later times have no ISO text.
-LAST_MILLISECOND = 253_402_300_799_999
+# The years 1 to 9999 in milliseconds; other times have no ISO text.
+FIRST_MILLISECOND, LAST_MILLISECOND = -62_135_596_800_000, 253_402_300_799_999
 
 # Placeholders the news normalizer writes for missing values.
 NO_URL = "No URL available"
@@ -95,10 +95,13 @@ def one_root(body: Column) -> Column:
 
     ``from_xml`` reads the first element and ignores what comes after.
     """
-    root = F.regexp_extract(body, r"(?s)\A(?:\s|\ufeff|<\?.*?\?>|<!--.*?-->|<![^>]*>)*<([\w:.-]+)", 1)
+    # Comments, instructions and literal text may hold anything, also end tags.
+    markup = F.regexp_replace(body, r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>", "")
+    before = r"\A(?:\s|\ufeff|<![^>]*>)*"
+    root = F.regexp_extract(markup, before + r"<([\w:.-]+)", 1)
     close = F.concat(F.lit("</"), root, F.lit(r"\s*>"))
-    ends = F.regexp_like(body, F.concat(F.lit("(?s)"), close, F.lit(r"(?:\s|<!--.*?-->|<\?.*?\?>)*\z")))
-    return (root != "") & ends & (F.regexp_count(body, close) == 1)
+    empty = F.regexp_like(markup, F.lit(before + r"""<[\w:.-]+(?:\s(?:[^>"']|"[^"]*"|'[^']*')*)?/>\s*\z"""))
+    return (root != "") & (empty | (F.regexp_like(markup, F.concat(close, F.lit(r"\s*\z"))) & (F.regexp_count(markup, close) == 1)))
 
 
 def atom_articles(entry: Column) -> Column:
@@ -167,7 +170,7 @@ def news_article(item: Column) -> Column:
     fields = {
         "url": F.coalesce(J.text_at(item, "$.newsUrl"), F.lit(NO_URL)),
         # A time out of range, such as one in nanoseconds, counts as absent.
-        "publishedAt": iso_text(F.timestamp_millis(F.when(millis.between(0, LAST_MILLISECOND), millis).otherwise(0))),
+        "publishedAt": iso_text(F.timestamp_millis(F.when(millis.between(FIRST_MILLISECOND, LAST_MILLISECOND), millis).otherwise(0))),
         "description": F.coalesce(snippet, F.lit(NO_DESCRIPTION)),
         "source": _source(publisher),
         "title": F.coalesce(J.text_at(item, "$.title"), F.lit(NO_TITLE)),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from newsriver.operators import classify as C
 from newsriver.operators.embed import INDEX_ENCODER, EncoderSpec
 from newsriver.session import table_path, use_utc, work_path
-from newsriver.sources.tables import read_table, table_version
+from newsriver.sources.tables import exists, read_table, table_version
 
 ID_COLUMNS = ["df_index", "Text", "Category"]
 
@@ -161,12 +161,9 @@ def topic_models(spark: SparkSession, data_dir: str, encoder: EncoderSpec = INDE
     version = table_version(spark, table_path(data_dir, "training_texts"))
     key = hashlib.sha1(f"{version}|{encoder.to_json()}".encode()).hexdigest()[:16]
     path = work_path(spark, "models", key, fresh=False)
-    try:
-        models = C.TopicModels.load(spark, path)
-        if models.encoder.same_space(encoder):
-            return models
-    except Exception:
-        pass
+    # The marker is written last, so an interrupted save counts as none.
+    if exists(spark, path + "/label_counts/_SUCCESS"):
+        return C.TopicModels.load(spark, path)
     train_topic_classifier(spark, data_dir, path=path, encoder=encoder).collect()
     return C.TopicModels.load(spark, path)
 

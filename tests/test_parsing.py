@@ -46,12 +46,29 @@ ENTRY = f'<feed xmlns="{ATOM}"><entry><id>u</id><title>t</title></entry></feed>'
 @pytest.mark.parametrize("body, titles", [
     (ENTRY, ["t"]), ('<?xml version="1.0"?>\n<!-- c -->' + ENTRY + "\n<!-- end -->\n", ["t"]),
     (f'<a:feed xmlns:a="{ATOM}"><a:entry><a:id>u</a:id><a:title>p &lt;a:b&gt;</a:title></a:entry></a:feed>', ["p <a:b>"]),
-    (ENTRY + "text", []), (ENTRY + ENTRY, []), (ENTRY + "<other/>", []), (ENTRY[:-9], [])])
+    (ENTRY.replace("<entry>", "<!-- </feed> --><?x </feed>?><entry>"), ["t"]), (ENTRY.replace(">t<", "><![CDATA[a </feed> <!-- b]]><"), ["a </feed> <!-- b"]),
+    (f'<feed xmlns="{ATOM}"/>', []), (ENTRY + "text", []), (ENTRY + ENTRY, []), (ENTRY + "<other/>", []), (ENTRY[:-9], [])])
 def test_atom_pages_have_one_root(spark, body, titles):
     pages = spark.createDataFrame([page(body)], "request_id long, feed string, http_status int, body string")
     assert [r.title for r in FD.normalize_atom(pages).collect()] == titles
 
 
+@pytest.mark.parametrize("body, well_formed", [
+    (f'<feed xmlns="{ATOM}"/>', True), (f'<?xml version="1.0"?>\n<feed xmlns="{ATOM}" a=">" />\n<!-- end -->', True), (f'<feed xmlns="{ATOM}"></feed>', True),
+    (f'<feed xmlns="{ATOM}"/><feed/>', False), (f'<feed xmlns="{ATOM}">', False), ("<feed", False), ("", False), (None, False)])
+def test_empty_feeds_are_well_formed(spark, body, well_formed):
+    pages = spark.createDataFrame([page(body)], "request_id long, feed string, http_status int, body string")
+    assert [(r.well_formed, r.n_entries) for r in FD.atom_entry_counts(pages).collect()] == [(well_formed, 0)]
+
+
+def test_news_times_before_1970(spark):
+    use_utc(spark)
+    body = '{"items": [{"timestamp": -86400000}, {"timestamp": "-1"}, {"timestamp": -62135596800000}]}'
+    pages = spark.createDataFrame([(1, "news_latest", 200, body)], "request_id long, feed string, http_status int, body string")
+    assert [r.publishedAt for r in FD.normalize_news(pages).orderBy("item_pos").collect()] == [
+        "1969-12-31T00:00:00", "1969-12-31T23:59:59.999000", "0001-01-01T00:00:00"]
+
+
 def test_news_times_out_of_range_count_as_absent(spark):
     use_utc(spark)
     body = '{"items": [{"timestamp": 1717400000000000000}, {"timestamp": "1717400000123"}, {"timestamp": -1e300}]}'
