@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsriver.functions.text import text_key
 from newsriver.operators import embed as E
 from newsriver.operators import index as IX
 from newsriver.operators import text as TX
 from newsriver.session import use_utc, work_path
 from newsriver.sources.index import ensure_index, write_validated
+from newsriver.sources.search_store import SearchStore, body
+from newsriver.sources.sinks import saved
 from newsriver.sources.tables import read_table
 
 DIMS = 384
@@ -33,6 +36,21 @@ def validate_index_documents(spark: SparkSession, data_dir: str, index_path: str
     return checked.select("doc_id", "reject_reason")
 
 
+def load_search_index(spark: SparkSession, data_dir: str, store: SearchStore | None = None) -> DataFrame:
+    """Load every valid document into the search store, one for each text, and return what the store was given.
+
+    Of documents with equal texts the one with the lowest ``doc_id`` is loaded.
+    Without a ``store`` a new folder takes the place of the service.
+    """
+    store = store or SearchStore(path=work_path(spark, "search_store"))
+    valid = IX.validate(_index(spark, data_dir), DIMS).filter("reject_reason is null")
+    chosen = saved(IX.earliest_per_text(valid, ["doc_id"]), work_path(spark, "search_documents"))
+    store.ensure(spark, DIMS)
+    store.load(chosen, "index_documents")
+    keyed = chosen.select(text_key(F.col("text")).alias("doc_key"), "doc_id", body(chosen).alias("body"))
+    return keyed if store.path is None else store.content(spark).join(keyed.select("doc_key", "doc_id"), "doc_key").select("doc_key", "doc_id", "body")
+
+
 def hash_embed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _index(spark, data_dir).select("doc_id", "text")
     return E.hash_embed(docs, "text", dim=DIMS).select("doc_id", "n_tokens", "vector")

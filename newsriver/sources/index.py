@@ -46,21 +46,3 @@ def write_validated(checked: DataFrame, index_path: str, batch_id: int | None =
         rejected.write.mode("overwrite").parquet(f"{quarantine_path(index_path)}/batch_id={batch_id}")
     checked.unpersist()
 
-
-def write_index_external(docs: DataFrame, fmt: str, options: dict, id_column: str = "doc_key",
-                         checkpoint: str | None = None):
-    """Write index documents through an external connector (for example a search engine's Spark format).
-
-    The document id is the text's SHA-256 (``id_column``), so a replayed
-    batch overwrites its own documents instead of adding copies.  The
-    connector must be on the classpath; options are passed through.
-    """
-    opts = dict(options)
-    opts.setdefault("es.mapping.id", id_column)
-    if docs.isStreaming:
-        writer = docs.writeStream.format(fmt).options(**opts)
-        if checkpoint:
-            writer = writer.option("checkpointLocation", checkpoint)
-        return writer.start()
-    docs.write.format(fmt).options(**opts).mode("append").save()
-    return None
