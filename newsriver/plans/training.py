@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from newsriver.operators import classify as C
 from newsriver.operators.embed import INDEX_ENCODER, EncoderSpec
 from newsriver.session import table_path, use_utc, work_path
-from newsriver.sources.tables import exists, read_table, table_version
+from newsriver.sources.sinks import read_marker, save_marker
+from newsriver.sources.snapshots import newest, publish
+from newsriver.sources.tables import read_table, table_version
 
 ID_COLUMNS = ["df_index", "Text", "Category"]
 
@@ -71,6 +73,7 @@ class Fitted:
     model: object
     n_selected: DataFrame
     sampled: DataFrame
+    embedded: DataFrame
     train: DataFrame
     test: DataFrame
 
@@ -90,7 +93,7 @@ def fit(spark: SparkSession, data_dir: str, labels_from: str = "selected",
     train_rows = embedded.filter(F.col("split") == "train")
     model = C.train(train_rows, n_classes=len(labels), dim=encoder.dim)
     test = C.score(model, embedded.filter(F.col("split") == "test"))
-    return Fitted(labels, encoder, model, rows, sampled, train_rows, test)
+    return Fitted(labels, encoder, model, rows, sampled, embedded, train_rows, test)
 
 
 def train_classifier(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
@@ -103,22 +106,46 @@ def train_classifier(spark: SparkSession, data_dir: str, save_to: str | None = N
         F.lit(layers[-1]).cast("int").alias("n_classes"))
 
 
+def saved_under(spark: SparkSession, data_dir: str, what: str) -> str:
+    """Where versions of ``what`` are kept for the training table of ``data_dir``."""
+    table = hashlib.sha1(table_path(data_dir, "training_texts").encode()).hexdigest()[:16]
+    return work_path(spark, what, table, fresh=False)
+
+
+def held_out_predictions(spark: SparkSession, data_dir: str) -> tuple[list[str], DataFrame]:
+    """The labels, and the held-out rows with ``label`` and ``prediction``: trained once for each state of the training table."""
+    path, version = saved_under(spark, data_dir, "held_out"), table_version(spark, table_path(data_dir, "training_texts"))
+    folder = newest(spark, path)[1]
+    about = read_marker(spark, f"{folder}/about", {}) if folder else {}
+    if about.get("version") != version:
+        f = fit(spark, data_dir)
+        about = {"version": version, "labels": f.labels}
+
+        def write(folder: str) -> None:
+            f.test.select("id", "Text", "label", "prediction").write.parquet(f"{folder}/rows")
+            save_marker(spark, f"{folder}/about", about)
+
+        folder = publish(spark, path, write)
+        f.embedded.unpersist()
+    return about["labels"], spark.read.parquet(f"{folder}/rows")
+
+
 def classifier_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = fit(spark, data_dir)
-    return f.test.agg(F.count(F.lit(1)).alias("n_test"),
-                      F.count_if(F.col("prediction") == F.col("label")).alias("n_correct")) \
+    test = held_out_predictions(spark, data_dir)[1]
+    return test.agg(F.count(F.lit(1)).alias("n_test"),
+                    F.count_if(F.col("prediction") == F.col("label")).alias("n_correct")) \
         .withColumn("accuracy", F.col("n_correct") / F.col("n_test"))
 
 
 def prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out rows next to their true label and the prediction."""
-    return fit(spark, data_dir).test.select("id", "Text", "label", "prediction")
+    return held_out_predictions(spark, data_dir)[1]
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = fit(spark, data_dir)
-    return f.test.groupBy(C.decode(F.col("label"), f.labels).alias("actual"),
-                          C.decode(F.col("prediction"), f.labels).alias("predicted")) \
+    labels, test = held_out_predictions(spark, data_dir)
+    return test.groupBy(C.decode(F.col("label"), labels).alias("actual"),
+                        C.decode(F.col("prediction"), labels).alias("predicted")) \
         .agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -136,36 +163,42 @@ def save_and_reload_models(spark: SparkSession, data_dir: str, path: str | None
         .withColumn("labels", F.array(*[F.lit(x) for x in loaded.labels]))
 
 
-def train_topic_classifier(spark: SparkSession, data_dir: str, path: str | None = None,
-                           encoder: EncoderSpec = INDEX_ENCODER) -> DataFrame:
-    """The whole training job: fit, evaluate, save models, report counts and predictions."""
+def train_topic_classifier(spark: SparkSession, data_dir: str, encoder: EncoderSpec = INDEX_ENCODER) -> DataFrame:
+    """The whole training job: fit, evaluate, save the models as the newest, report counts and predictions.
+
+    Test predictions and label counts are saved beside the models.
+    """
+    version = table_version(spark, table_path(data_dir, "training_texts"))
     f = fit(spark, data_dir, labels_from="sampled", encoder=encoder)
-    path = path or work_path(spark, "models")
-    f.models.save(spark, path)
-    f.test.select("id", "Text", "label", "prediction").write.mode("overwrite").parquet(path + "/test_predictions")
-    f.sampled.withColumn("label", C.label_index(F.col("Category"), f.labels)).groupBy("label", "Category") \
-        .count().write.mode("overwrite").parquet(path + "/label_counts")
-    def n(df: DataFrame):
-        return df.select(F.count(F.lit(1))).scalar()
 
-    counts = f.test.agg(F.count(F.lit(1)).alias("n_test"),
-                        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")).select(
-        n(f.n_selected).alias("n_selected"), n(f.sampled).alias("n_sampled"), n(f.train).alias("n_train"),
-        "n_test", "accuracy")
-    return counts.select("n_selected", "n_sampled", "n_train", "n_test",
-                         F.array(*[F.lit(x) for x in f.labels]).alias("labels"), "accuracy")
+    def write(folder: str) -> None:
+        f.models.save(spark, folder)
+        f.test.select("id", "Text", "label", "prediction").write.parquet(folder + "/test_predictions")
+        f.sampled.withColumn("label", C.label_index(F.col("Category"), f.labels)).groupBy("label", "Category") \
+            .count().write.parquet(folder + "/label_counts")
+        save_marker(spark, folder + "/trained_on", {"version": version})
+
+    folder = publish(spark, saved_under(spark, data_dir, "topic_models"), write)
+    test = spark.read.parquet(folder + "/test_predictions")
+    n = {name: frame.count() for name, frame in (("n_selected", f.n_selected), ("n_sampled", f.sampled), ("n_train", f.train))}
+    f.embedded.unpersist()
+    return test.agg(*[F.lit(v).alias(k) for k, v in n.items()], F.count(F.lit(1)).alias("n_test"), F.array(*[F.lit(x) for x in f.labels]).alias("labels"),
+                    F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
+
+
+def newest_models(spark: SparkSession, data_dir: str) -> tuple[C.TopicModels | None, str | None]:
+    """The models saved last for the training table of ``data_dir``, and the state of the table that they were trained on."""
+    folder = newest(spark, saved_under(spark, data_dir, "topic_models"))[1]
+    return (C.TopicModels.load(spark, folder), read_marker(spark, folder + "/trained_on", {}).get("version")) if folder else (None, None)
 
 
 def topic_models(spark: SparkSession, data_dir: str, encoder: EncoderSpec = INDEX_ENCODER) -> C.TopicModels:
-    """Models trained from ``data_dir``'s training table, saved once and loaded afterwards."""
-    version = table_version(spark, table_path(data_dir, "training_texts"))
-    key = hashlib.sha1(f"{version}|{encoder.to_json()}".encode()).hexdigest()[:16]
-    path = work_path(spark, "models", key, fresh=False)
-    # The marker is written last, so an interrupted save counts as none.
-    if exists(spark, path + "/label_counts/_SUCCESS"):
-        return C.TopicModels.load(spark, path)
-    train_topic_classifier(spark, data_dir, path=path, encoder=encoder).collect()
-    return C.TopicModels.load(spark, path)
+    """The newest saved models, if they fit the encoder and the present training table; else they are trained first."""
+    models, version = newest_models(spark, data_dir)
+    if models is None or not models.encoder.same_space(encoder) or version != table_version(spark, table_path(data_dir, "training_texts")):
+        train_topic_classifier(spark, data_dir, encoder)
+        models = newest_models(spark, data_dir)[0]
+    return models
 
 
 # Equivalent SQL (DuckDB): rows of the five accepted topics.
