@@ -14,6 +14,7 @@ from newsriver.operators.fetch import OfflineTransport, fetch_pages, feed_reques
 from newsriver.schemas import ARTICLE_FIELDS
 from newsriver.session import use_utc, work_path
 from newsriver.sources import sinks
+from newsriver.sources.bus import TOPIC, write_bus
 from newsriver.sources.tables import exists, read_table
 
 
@@ -186,8 +187,8 @@ def accept_uploads(spark: SparkSession, data_dir: str, rejected_path: str | None
     return accepted.select("upload_id", *ARTICLE_FIELDS)
 
 
-def route_envelopes_to_bus(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
-    """Atom, backlog and upload envelopes merged into one bus feed, one record per article."""
+def collected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Atom, backlog and upload envelopes as bus records, one for each article."""
     atom_pages, _ = atom_envelopes(spark, data_dir)
     atom = atom_pages.select(
         F.lit("atom").alias("origin"), F.col("request_id").alias("origin_key"),
@@ -198,13 +199,19 @@ def route_envelopes_to_bus(spark: SparkSession, data_dir: str, landing: str | No
         iso_text(F.current_timestamp()).alias("stamp"), "version", "status", "totalResults", "articles")
     accepted, _ = FD.accept_uploads(_t(spark, data_dir, "uploads"))
     envelopes = atom.unionByName(backlog).unionByName(upload_envelopes(accepted))
-    records = FD.envelopes_to_records(envelopes, ["origin", "origin_key"])
-    # Published once as JSON lines (offline, the bus landing folder); the saved records are returned.
+    return FD.envelopes_to_records(envelopes, ["origin", "origin_key"])
+
+
+def route_envelopes_to_bus(spark: SparkSession, data_dir: str, landing: str | None = None, topic: str = TOPIC,
+                           kafka_servers: str | None = None) -> DataFrame:
+    """Atom, backlog and upload envelopes merged into one bus feed, one record per article.
+
+    The records go to the Kafka topic, or without ``kafka_servers`` as JSON
+    lines to the folder ``landing``.  What is returned are the saved records.
+    """
     landing = landing or work_path(spark, "bus_landing")
-    saved = landing + "_records"
-    records.write.mode("overwrite").parquet(saved)
-    routed = spark.read.parquet(saved)
-    sinks.write_lines(routed, landing)
+    routed = sinks.saved(collected_records(spark, data_dir), landing + "_records")
+    write_bus(routed, landing, topic=topic, kafka_servers=kafka_servers)
     return routed
 
 

@@ -9,8 +9,16 @@ downstream operator sees one schema either way.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from newsriver.schemas import BUS_RECORD
+from newsriver.sources.tables import exists
+
+#: The topic of articles, unless a job names another.
+TOPIC = "articles"
+
+LOG_RECORD = T.StructType([*BUS_RECORD.fields, T.StructField("record_id", T.StringType())])
 
 
 def read_bus(spark: SparkSession, location: str, *, streaming: bool = False, topic: str | None = None,
@@ -57,6 +65,29 @@ def stream_location(location: str) -> tuple[str, str | None]:
     return location, None
 
 
+def publish_new(records: DataFrame, log: str, *, topic: str = TOPIC, kafka_servers: str | None = None) -> None:
+    """Publish the records whose ``record_id`` the log doesn't hold yet, so that publishing again adds nothing.
+
+    The log is a folder of bus records with their ids, and a record is published
+    by being in it: one write commits both or neither.  Offline the log is the
+    bus itself, and :func:`read_bus` reads it.  With ``kafka_servers`` a stream
+    carries it on to the topic from where it stopped the last time.  One job at
+    a time may publish to a log.
+    """
+    spark = records.sparkSession
+    new, start = records.dropDuplicates(["record_id"]), 0
+    if exists(spark, log):
+        known = spark.read.schema(LOG_RECORD).parquet(log)
+        start = (known.agg(F.max("offset")).first()[0] or 0) + 1
+        new = new.join(known.select("record_id"), "record_id", "left_anti")
+    made = {"value": F.col("value").cast("binary"), "topic": F.lit(topic), "partition": F.lit(0), "offset": F.lit(start) + F.monotonically_increasing_id(),
+            "timestamp": F.current_timestamp(), "timestampType": F.lit(0), "record_id": F.col("record_id"), "key": F.lit(None)}
+    new.select(*[made[f.name].cast(f.dataType).alias(f.name) for f in LOG_RECORD.fields]).write.mode("append").parquet(log)
+    if kafka_servers:
+        sent = write_bus(spark.readStream.schema(LOG_RECORD).parquet(log), topic, kafka_servers=kafka_servers, checkpoint=f"{log}_sent")
+        sent.awaitTermination()
+
+
 def write_bus(records: DataFrame, location: str, *, topic: str | None = None, kafka_servers: str | None = None,
               checkpoint: str | None = None):
     """Publish records (a ``value`` column, JSON text) to the bus with no key.
@@ -69,7 +100,7 @@ def write_bus(records: DataFrame, location: str, *, topic: str | None = None, ka
     if kafka_servers:
         if records.isStreaming:
             return (out.writeStream.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
-                    .option("topic", topic or location).option("checkpointLocation", checkpoint).start())
+                    .option("topic", topic or location).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
         out.write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).option("topic", topic or location).save()
         return None
     if records.isStreaming:

@@ -68,7 +68,8 @@ class SearchStore:
         return {k: v for k, v in asdict(self).items() if v is not None} | {"load": load}
 
     def ensure(self, spark: SparkSession, dims: int = EMBEDDING_DIM) -> None:
-        """Create the index if there is none."""
+        """Create the index if there is none.  Queries started after this call know the store in their batches."""
+        register(spark)
         if self.path is not None:
             if not exists(spark, f"{self.path}/definition"):
                 frame = spark.createDataFrame([(json.dumps(definition(dims)),)], "value string")
@@ -89,8 +90,7 @@ class SearchStore:
         return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
     def _writer(self, docs: DataFrame, load: str):
-        ship_package(docs.sparkSession)
-        docs.sparkSession.dataSource.register(SearchStoreSource)
+        register(docs.sparkSession)
         keyed = docs.select(text_key(F.col("text")).alias("doc_key"), body(docs).alias("body"))
         return (keyed.writeStream if docs.isStreaming else keyed.write).format(FORMAT).options(**self.options(load))
 
@@ -208,3 +208,8 @@ class SearchStoreSource(DataSource):
 
     def streamWriter(self, schema, overwrite: bool) -> StreamWriter:
         return StreamWriter(self.options)
+
+
+def register(spark: SparkSession) -> None:
+    ship_package(spark)
+    spark.dataSource.register(SearchStoreSource)
