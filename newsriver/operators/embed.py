@@ -22,7 +22,7 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,8 @@ class EncoderSpec:
     kind: str = "hashing"
     model_path: str | None = None
     tokenizer_path: str | None = None
+    # A table of (name, content) that holds model.onnx and tokenizer.json, in place of the two files.
+    table_path: str | None = None
     max_tokens: int = 512
     # A text without word runs is encoded as one empty word, so no text gets a zero vector.
     empty_as_token: bool = False
@@ -51,6 +53,19 @@ class EncoderSpec:
     def from_json(text: str) -> "EncoderSpec":
         return EncoderSpec(**json.loads(text))
 
+    @staticmethod
+    def from_table(spark: SparkSession, path: str, dim: int = 384) -> "EncoderSpec":
+        """The pretrained encoder saved in a table, named for what its files hold."""
+        digest = spark.read.parquet(path).agg(F.sha2(F.array_join(F.sort_array(F.collect_list(F.sha2("content", 256))), ""), 256)).first()[0]
+        return EncoderSpec(name=f"pretrained-{digest[:16]}", dim=dim, kind="onnx", table_path=path)
+
+    def files(self, spark: SparkSession) -> tuple[bytes, bytes]:
+        """The contents of model and tokenizer."""
+        if self.table_path:
+            held = {r["name"]: bytes(r["content"]) for r in spark.read.parquet(self.table_path).filter(F.col("name").isin("model.onnx", "tokenizer.json")).collect()}
+            return held["model.onnx"], held["tokenizer.json"]
+        return tuple(bytes(spark.read.format("binaryFile").load(path).first()["content"]) for path in (self.model_path, self.tokenizer_path))
+
     def same_space(self, other: "EncoderSpec") -> bool:
         """Vectors of the two specs are comparable."""
         return (self.name, self.dim, self.kind, self.model_path, self.empty_as_token) == \
@@ -165,19 +180,16 @@ def _load_onnx(spec_json: str, model: bytes, tokenizer: bytes):
     return _MODELS[spec_json]
 
 
-def onnx_vector(df: DataFrame, text: Column, spec: EncoderSpec, batch_size: int = 32,
-                files: tuple[bytes, bytes] | None = None) -> Column:
+def onnx_vector(df: DataFrame, text: Column, spec: EncoderSpec, batch_size: int = 32) -> Column:
     """Column expression: mean-pooled sentence embedding from an ONNX model.
 
     Texts longer than the model's ``max_tokens`` are read in windows of that
     size, and the vector is the mean over all tokens of all windows.  The model
-    and tokenizer (the contents in ``files``, or else the files that ``spec``
-    names) are read once, on the driver, and sent to the tasks.
+    and tokenizer are read once, on the driver, and sent to the tasks.
     """
     spec_json = spec.to_json()
     ship_package(df.sparkSession)
-    files = files or [df.sparkSession.read.format("binaryFile").load(path).first()["content"] for path in (spec.model_path, spec.tokenizer_path)]
-    shared = df.sparkSession.sparkContext.broadcast([bytes(f) for f in files])
+    shared = df.sparkSession.sparkContext.broadcast(spec.files(df.sparkSession))
 
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

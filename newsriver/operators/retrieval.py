@@ -21,7 +21,7 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsriver.functions.vectors import unit, usable
@@ -228,6 +228,14 @@ DEFAULT_TEMPLATE = """
     """
 
 
+#: What an agent is told for a message of a chat.
+AGENT_TEMPLATE = """
+    Question: {question}
+    Context: {context}
+    Chat History: {history}
+    """
+
+
 def build_context(questions: DataFrame, hits: DataFrame, index: DataFrame, sep: str = "\n\n") -> DataFrame:
     """Per question: retrieved texts in rank order joined by ``sep`` (``""`` without hits) and ``n_docs``."""
     texts = hits.join(index.select("doc_id", "text"), "doc_id")
@@ -242,22 +250,33 @@ def build_context(questions: DataFrame, hits: DataFrame, index: DataFrame, sep:
     )
 
 
-def render_prompt(template: str, context, question):
-    """Fill ``{context}`` and ``{question}`` once each; braces inside the data stay literal."""
-    markers = {"{context}": context, "{question}": question}
-    positions = sorted((template.index(m), m) for m in markers)
-    parts, last = [], 0
-    for pos, marker in positions:
-        parts.append(F.lit(template[last:pos]))
-        parts.append(F.coalesce(markers[marker], F.lit("")))
-        last = pos + len(marker)
-    parts.append(F.lit(template[last:]))
-    return F.concat(*parts)
+def fill(template: str, **parts: Column) -> Column:
+    """Put each part in the place of its ``{name}``, which the template has once; braces inside the data stay literal."""
+    pieces, last = [], 0
+    for at, name in sorted((template.index(f"{{{name}}}"), name) for name in parts):
+        pieces += [F.lit(template[last:at]), F.coalesce(parts[name], F.lit(""))]
+        last = at + len(name) + 2
+    return F.concat(*pieces, F.lit(template[last:]))
 
 
-def chat_history(messages: DataFrame) -> DataFrame:
-    """Each message's conversation so far as ``role: text`` lines (one copy per (conv_id, turn))."""
-    distinct = messages.dropDuplicates(["conv_id", "turn"])
+def chat_history(messages: DataFrame, chunk: int = 200) -> DataFrame:
+    """Each message's conversation so far as ``role: text`` lines (one copy per (conv_id, turn)).
+
+    Conversations are cut into chunks of ``chunk`` turns.  What was said before
+    a chunk is put together once for the chunk and carried in, so that one task
+    never builds the histories of a whole long conversation.
+    """
     line = F.concat(F.col("role"), F.lit(": "), F.coalesce(F.col("text"), F.lit("")), F.lit("\n"))
-    w = Window.partitionBy("conv_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return distinct.select("conv_id", "turn", F.array_join(F.collect_list(line).over(w), "").alias("history"))
+    distinct = messages.dropDuplicates(["conv_id", "turn"]).select("conv_id", "turn", F.floor(F.col("turn") / chunk).alias("chunk"), line.alias("line"))
+    so_far = Window.partitionBy("conv_id", "chunk").orderBy("turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own = distinct.select("conv_id", "turn", "chunk", F.array_join(F.collect_list("line").over(so_far), "").alias("own"))
+    in_conversation = Window.partitionBy("conv_id")
+    chunks = (distinct.groupBy("conv_id", "chunk").agg(F.count(F.lit(1)).alias("n"))
+              .select("conv_id", "chunk", F.row_number().over(in_conversation.orderBy("chunk")).alias("number"), F.count(F.lit(1)).over(in_conversation).alias("last"))
+              .filter("last > 1"))
+    in_order = lambda rows: F.array_join(F.transform(F.sort_array(F.collect_list(F.struct(*rows))), lambda r: r[rows[1]]), "")
+    said = distinct.join(chunks, ["conv_id", "chunk"]).groupBy("conv_id", "number", "last").agg(in_order(["turn", "line"]).alias("said"))
+    before = (said.filter("number < last").select("conv_id", F.explode(F.sequence(F.col("number") + 1, "last")).alias("of"), "number", "said")
+              .groupBy("conv_id", F.col("of").alias("number")).agg(in_order(["number", "said"]).alias("before")))
+    carried = before.join(chunks, ["conv_id", "number"]).select("conv_id", "chunk", "before")
+    return own.join(carried, ["conv_id", "chunk"], "left").select("conv_id", "turn", F.concat(F.coalesce("before", F.lit("")), "own").alias("history"))

@@ -9,7 +9,7 @@ from newsriver.functions.text import text_key
 from newsriver.operators import embed as E
 from newsriver.operators import index as IX
 from newsriver.operators import text as TX
-from newsriver.session import use_utc, work_path
+from newsriver.session import table_path, use_utc, work_path
 from newsriver.sources.index import ensure_index, write_validated
 from newsriver.sources.search_store import SearchStore, body
 from newsriver.sources.sinks import saved
@@ -59,11 +59,7 @@ def hash_embed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def embed_documents(spark: SparkSession, data_dir: str, spec: E.EncoderSpec | None = None) -> DataFrame:
     """Each document text encoded by ``spec``, or by the pretrained encoder saved in the table ``encoder_files``."""
     docs = _index(spark, data_dir).select("doc_id", "text")
-    if spec is None:
-        spec = E.EncoderSpec(name="encoder_files", dim=DIMS, kind="onnx")
-        files = {r["name"]: bytes(r["content"]) for r in read_table(spark, data_dir, "encoder_files").collect()}
-        vector = E.onnx_vector(docs, F.col("text"), spec, files=(files["model.onnx"], files["tokenizer.json"]))
-        return docs.select("doc_id", vector.alias("vector"), F.lit(spec.name).alias("encoder"))
+    spec = spec or E.EncoderSpec.from_table(spark, table_path(data_dir, "encoder_files"), DIMS)
     return E.encode(docs, "text", spec).select("doc_id", "vector", F.lit(spec.name).alias("encoder"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from newsriver.operators import embed as E
 from newsriver.operators import retrieval as R
 from newsriver.operators.generate import ChatModel, generate_answers as call_model
+from newsriver.operators.index import dedup_texts
 from newsriver.session import table_path, use_utc, work_path
 from newsriver.sources.sinks import saved
 from newsriver.sources.tables import exists, read_table, table_version
@@ -36,7 +37,7 @@ def _prompts(questions: DataFrame, index: DataFrame, template: str) -> DataFrame
     hits = R.similarity_search(questions, index, k=K, dims=DIMS)
     ctx = R.build_context(questions, hits, index)
     return ctx.join(questions.select("query_id", "question"), "query_id").select(
-        "query_id", "doc_ids", R.render_prompt(template, F.col("context"), F.col("question")).alias("prompt"))
+        "query_id", "doc_ids", R.fill(template, context=F.col("context"), question=F.col("question")).alias("prompt"))
 
 
 def render_prompts(spark: SparkSession, data_dir: str, template: str = R.DEFAULT_TEMPLATE) -> DataFrame:
@@ -71,9 +72,8 @@ def answer_prompts_stream(spark: SparkSession, questions_stream: DataFrame, inde
 
 
 def generate_answers(spark: SparkSession, data_dir: str, client: ChatModel | None = None) -> DataFrame:
-    """Each prompt sent to the configured chat model: the answer text or the error."""
-    prompts = build_answer_prompts(spark, data_dir)
-    return call_model(prompts, client or ChatModel())
+    """Each prompt sent once to the configured chat model: the answer text or the error."""
+    return saved(call_model(build_answer_prompts(spark, data_dir), client or ChatModel()), work_path(spark, "generated_answers"))
 
 
 def answer_questions(spark: SparkSession, data_dir: str, client: ChatModel | None = None) -> DataFrame:
@@ -120,6 +120,29 @@ def chat_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.chat_history(_t(spark, data_dir, "chat_turns"))
 
 
+def build_agent_prompts(spark: SparkSession, data_dir: str, encoder: E.EncoderSpec | None = None) -> DataFrame:
+    """For every user message its three closest documents, and the prompt with these and the conversation so far.
+
+    Messages and documents are compared by meaning, with the pretrained encoder
+    saved in ``encoder_files`` unless another is given.  Each distinct text is
+    encoded once.  A message without words finds nothing.
+    """
+    encoder = encoder or E.EncoderSpec.from_table(spark, table_path(data_dir, "encoder_files"), DIMS)
+    turns, path = _t(spark, data_dir, "chat_turns"), work_path(spark, "agent_prompts")
+    texts = turns.filter("role = 'user'").select(F.coalesce("text", F.lit("")).alias("question")).distinct()
+    # The numbers are saved with the vectors, so that they stay the same from here on.
+    asked = saved(E.encode(texts.withColumn("query_id", F.monotonically_increasing_id()), "question", encoder), f"{path}/questions")
+    documents = dedup_texts(_t(spark, data_dir, "index_docs"))
+    documents = saved(E.encode(documents.select("doc_id", "text"), "text", encoder), f"{path}/documents")
+    context = R.build_context(asked, R.similarity_search(asked, documents, k=K, dims=DIMS), documents)
+    found = saved(context.join(asked.select("query_id", "question"), "query_id").select("question", "context", "doc_ids"), f"{path}/contexts")
+    messages = (turns.filter("role = 'user'").dropDuplicates(["conv_id", "turn"])
+                .select("conv_id", "turn", F.coalesce("text", F.lit("")).alias("question")))
+    prompt = R.fill(R.AGENT_TEMPLATE, question=F.col("question"), context=F.col("context"), history=F.col("history"))
+    return (messages.join(found, "question").join(R.chat_history(turns), ["conv_id", "turn"])
+            .select("conv_id", "turn", "doc_ids", prompt.alias("prompt")))
+
+
 def _cells(spark: SparkSession, data_dir: str, encoder: str = "index_docs"):
     """The vector cells of the index: built once for each state of the table, then loaded.
 

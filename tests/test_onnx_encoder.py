@@ -76,3 +76,20 @@ def test_onnx_mean_pooling(spark, tmp_path):
     assert np.allclose(got[1], table[[2, 3, 2, 3, 4]].mean(axis=0))
     assert np.allclose(got[2], 0)
     assert np.allclose(got[3], (700 * table[2] + table[4]) / 701)
+
+
+def test_classifier_and_index_use_the_encoder_of_a_table(spark, data_root, tmp_path):
+    from newsriver.operators.enrich import enrich_documents
+    from newsriver.plans.enrich import backfill_documents
+    from newsriver.plans.training import topic_models
+
+    for name in ("training_texts", "encoder_files"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{data_root}/sf0.001/{name}.parquet")
+    spec = E.EncoderSpec.from_table(spark, f"{tmp_path}/encoder_files.parquet")
+    models = topic_models(spark, str(tmp_path), spec)
+    assert models.encoder == spec != E.INDEX_ENCODER
+    docs = backfill_documents(spark, spark.read.parquet(f"{data_root}/sf0.001/bus_messages.parquet"))
+    rows = enrich_documents(docs, models, spec).collect()
+    assert len(rows) == docs.count() and {r.category for r in rows} <= {*models.labels, "unknown"}
+    vectors = {r.text: r.vector for r in E.encode(docs.select("text"), "text", spec).collect()}
+    assert all(r.vector == vectors[r.text] for r in rows)

@@ -1,6 +1,7 @@
 """Exact and approximate search, context, prompts and chat history."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from newsriver.operators import retrieval as R
@@ -49,7 +50,7 @@ def test_cells_and_recall(spark, sf001):
 
 def test_render_prompt_keeps_braces(spark):
     df = spark.createDataFrame([("{question} ctx", "why {context}?")], "c string, q string")
-    out = df.select(R.render_prompt("Q: {question} C: {context}.", F.col("c"), F.col("q")).alias("p")).first().p
+    out = df.select(R.fill("Q: {question} C: {context}.", context=F.col("c"), question=F.col("q")).alias("p")).first().p
     assert out == "Q: why {context}? C: {question} ctx."
     assert "{context}" in R.DEFAULT_TEMPLATE and "{question}" in R.DEFAULT_TEMPLATE
 
@@ -71,6 +72,46 @@ def test_chat_history(spark):
     assert got == {0: "user: hi\n", 1: "user: hi\nassistant: \n", 2: "user: hi\nassistant: \nuser: yo\n"}
 
 
+def test_long_conversations_in_chunks(spark):
+    # Made-up chat turns with gaps, in three conversations of different lengths.
+    turns = [(c, t * (1 + c), "user" if t % 2 else "assistant", f"text {t}" if t % 5 else None) for c, n in ((0, 1), (1, 4), (2, 40)) for t in range(n)]
+    found = R.chat_history(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), chunk=7).collect()
+    expected = {(c, t): "".join(f"{r}: {x or ''}\n" for d, u, r, x in turns if d == c and u <= t) for c, t, *_ in turns}
+    assert len(found) == len(turns) and {(r.conv_id, r.turn): r.history for r in found} == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_agent_prompts(spark, data_root, folder):
+    from newsriver.operators.embed import EncoderSpec, encode
+    from newsriver.plans import retrieval as PR
+
+    data = f"{data_root}/{folder}"
+    encoder = EncoderSpec.from_table(spark, f"{data}/encoder_files.parquet")
+    vectors = lambda name: {r.text or "": np.array(r.vector, float) for r in encode(spark.read.parquet(f"{data}/{name}.parquet").select("text").distinct(), "text", encoder).collect()}
+    unit = lambda v: v / np.linalg.norm(v)
+    ids = {}
+    for r in spark.read.parquet(f"{data}/index_docs.parquet").select("doc_id", "text").collect():
+        ids[r.text] = min(r.doc_id, ids.get(r.text, r.doc_id))
+    texts = {i: t for t, i in ids.items()}
+    candidates = {ids[t]: unit(v) for t, v in vectors("index_docs").items() if v.any()}
+    order, matrix = np.array(list(candidates)), np.stack(list(candidates.values()))
+    asked = vectors("chat_turns")
+    turns = spark.read.parquet(f"{data}/chat_turns.parquet")
+    said = {(r.conv_id, r.turn): r for r in turns.collect()}
+    history = {(r.conv_id, r.turn): r.history for r in R.chat_history(turns).collect()}
+    found = PR.build_agent_prompts(spark, data).collect()
+    assert sorted((r.conv_id, r.turn) for r in found) == sorted(k for k, r in said.items() if r.role == "user")
+    for r in found:
+        text = said[r.conv_id, r.turn].text or ""
+        assert r.prompt == (f"\n    Question: {text}\n    Context: " + "\n\n".join(texts[i] for i in r.doc_ids)
+                            + f"\n    Chat History: {history[r.conv_id, r.turn]}\n    ")
+        if not asked[text].any():
+            assert r.doc_ids == []
+            continue
+        scores = dict(zip(order.tolist(), (matrix @ unit(asked[text])).tolist()))
+        assert np.allclose([scores[i] for i in r.doc_ids], sorted(scores.values(), reverse=True)[:3], atol=1e-5)
+
+
 def test_answer_prompts_stream_matches_batch(spark, sf001, tmp_path):
     from newsriver.plans import retrieval as PR
     from newsriver.sources.tables import read_table_stream
