@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsriver.llm import decontaminate, jaccard_join, line_dedup, mixing, toxicity
+from newsriver.llm.rows import stored
 from newsriver.sources.tables import read_table
 
 
@@ -46,7 +47,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str, exponent: f
 
     ``copy`` numbers the repeats of a document from 0; it gets another name if ``docs`` has such a column.
     """
-    sizes, number = mixing.source_sizes(docs), "copy"
+    # Saved, so that the texts are measured once.
+    sizes, number = stored(mixing.source_sizes(docs), "source_sizes"), "copy"
     while number in docs.columns:
         number += "_"
     return mixing.mix(docs, sizes, mixing.tempered_weights(sizes, exponent)).select("row.*", F.col("copy").alias(number))
