@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from newsriver.functions.json import parse_text
 from newsriver.functions.time import iso_text
 from newsriver.operators import feeds as FD
-from newsriver.operators.fetch import OfflineTransport, fetch_pages, feed_request_urls
+from newsriver.operators.fetch import FeedServices, OfflineTransport, RecordedTransport, Transport, answered, feed_request_urls, fetch_pages
 from newsriver.schemas import ARTICLE_FIELDS
 from newsriver.session import use_utc, work_path
 from newsriver.sources import sinks
@@ -248,9 +248,8 @@ def articles_per_search_term(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("n_requests", "n_pages", "n_entries")])
 
 
-def fetch_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch outcomes per feed and UTC day: ok, HTTP error, timeout, unreadable body."""
-    pages = _t(spark, data_dir, "feed_pages").dropDuplicates(["request_id"])
+def fetch_outcomes(pages: DataFrame) -> DataFrame:
+    """Add ``outcome``: ``timeout``, ``http_error``, ``unparseable`` or ``ok``."""
     parsed = FD.parse_atom(pages.filter(F.col("feed") == FD.ATOM_FEED)).drop("_atom") \
         .unionByName(pages.filter(F.col("feed") != FD.ATOM_FEED)
                      .withColumn("well_formed", parse_text(F.col("body")).isNotNull()))
@@ -258,7 +257,35 @@ def fetch_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
                .when(F.col("http_status") != 200, "http_error")
                .when(~F.coalesce(F.col("well_formed"), F.lit(False)), "unparseable")
                .otherwise("ok"))
-    marked = parsed.select("feed", F.to_date("fetched_at").alias("day"), outcome.alias("o"))
+    return parsed.withColumn("outcome", outcome).drop("well_formed")
+
+
+def poll_feed_services(spark: SparkSession, data_dir: str, answers: str | None = None, transport: Transport | None = None,
+                       services: FeedServices = FeedServices("http://papers.example.org/api/query", "https://news.example.org/")) -> DataFrame:
+    """Make every scheduled call that has no saved answer in ``answers``, and turn all answers into articles.
+
+    Searches are all called, news feeds once for each day that isn't in the
+    ledger.  Without a ``transport`` the table ``recorded_responses`` answers.
+    """
+    requests = _t(spark, data_dir, "feed_requests")
+    urls = feed_request_urls(requests, FD.plan_atom_requests(requests, _t(spark, data_dir, "search_terms")), services)
+    due = FD.due_news_fetches(requests, _t(spark, data_dir, "fetch_ledger")).select("request_id")
+    polls = urls.filter(F.col("feed") == FD.ATOM_FEED).unionByName(urls.filter(F.col("feed") != FD.ATOM_FEED).join(due, "request_id"))
+    if transport is None:
+        # One row for each search term and feed, however many polls there are.
+        transport = RecordedTransport({r.url: (r.http_status, r.body, r.error) for r in _t(spark, data_dir, "recorded_responses").collect()})
+    pages = fetch_outcomes(answered(polls, transport, answers or work_path(spark, "answers")))
+    usable = pages.filter("outcome = 'ok'")
+    articles = FD.atom_page_articles(usable.filter(F.col("feed") == FD.ATOM_FEED)).select("request_id", "articles").unionByName(
+        FD.news_page_articles(usable.filter(F.col("feed") != FD.ATOM_FEED)).select("request_id", "articles"))
+    return pages.select("request_id", "url", "outcome").join(articles, "request_id", "left").select(
+        "request_id", "url", "outcome", F.coalesce("articles", F.array().cast(articles.schema["articles"].dataType)).alias("articles"))
+
+
+def fetch_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch outcomes per feed and UTC day: ok, HTTP error, timeout, unreadable body."""
+    pages = _t(spark, data_dir, "feed_pages").dropDuplicates(["request_id"])
+    marked = fetch_outcomes(pages).select("feed", F.to_date("fetched_at").alias("day"), F.col("outcome").alias("o"))
     return marked.groupBy("feed", "day").agg(
         F.count(F.lit(1)).alias("n_fetches"),
         *[F.count(F.when(F.col("o") == o, 1)).alias(f"n_{o}") for o in ("ok", "http_error", "timeout", "unparseable")])
