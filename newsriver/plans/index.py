@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsriver.functions.text import text_key
+from newsriver.operators import dashboard as D
 from newsriver.operators import embed as E
 from newsriver.operators import index as IX
 from newsriver.operators import text as TX
 from newsriver.session import table_path, use_utc, work_path
 from newsriver.sources.index import ensure_index, write_validated
 from newsriver.sources.search_store import SearchStore, body
-from newsriver.sources.sinks import saved
-from newsriver.sources.tables import read_table
+from newsriver.sources.sinks import saved, write_partitioned
+from newsriver.sources.tables import exists, read_table
 
 DIMS = 384
 
@@ -114,6 +115,20 @@ def daily_document_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return IX.daily_counts(_index(spark, data_dir), DIMS)
 
 
+def update_weekly_dashboard(spark: SparkSession, data_dir: str, summaries: str | None = None) -> DataFrame:
+    """The figures of the seven days up to each day, brought up to date with the days that ``summaries`` lacks.
+
+    Documents are read from the last summarized day on, which may have grown
+    since; its summary is replaced, and older ones stay as they are.
+    """
+    path, docs = summaries or work_path(spark, "day_summaries"), _index(spark, data_dir)
+    if exists(spark, path):
+        last = spark.read.parquet(path).agg(F.max("day")).first()[0]
+        docs = docs.filter(F.col("kafka_timestamp") >= F.lit(last).cast("timestamp"))
+    write_partitioned(D.day_summaries(docs), path, "day")
+    return D.spans(spark.read.parquet(path))
+
+
 # Equivalent SQL (DuckDB): distinct texts with their lowest doc id and copy count.
 DEDUP_TEXTS_SQL = """
 SELECT text, min(doc_id) AS doc_id, count(*) AS n_copies FROM index_docs GROUP BY text
