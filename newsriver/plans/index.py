@@ -65,11 +65,14 @@ def embed_documents(spark: SparkSession, data_dir: str, spec: E.EncoderSpec | No
 
 
 def mean_pool_token_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token vectors of the hashing encoder pooled by their mean; NULL for a document without tokens."""
-    docs = _index(spark, data_dir).select("doc_id", "text")
-    pooled = E.mean_pool(E.hash_token_vectors(TX.by_document(docs), "doc_id", "text", DIMS), ["doc_id"])
-    return docs.select("doc_id").join(pooled, "doc_id", "left").select(
-        "doc_id", F.coalesce(F.col("n_tokens"), F.lit(0)).cast("long").alias("n_tokens"), "vector")
+    """The mean of the hashing encoder's token vectors; NULL for a document without tokens.
+
+    A token's vector is a sign in one place, so the document's hashed vector is
+    already their sum, and no vector is made for a single token.
+    """
+    summed = E.hash_embed(_index(spark, data_dir).select("doc_id", "text"), "text", dim=DIMS)
+    mean = F.transform("vector", lambda x: (x / F.col("n_tokens")).cast("float"))
+    return summed.select("doc_id", "n_tokens", F.when(F.col("n_tokens") > 0, mean).alias("vector"))
 
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
