@@ -29,20 +29,29 @@ CUT = re.compile(r"(?<=\S) (?=\S)")
 FIELDS = "n_tokens long, n_tokens_edited long, n_chars_encoded_again long"
 
 
+def cut(text: str) -> list[str]:
+    """The pieces of a text, at least one."""
+    cuts, last = [0], 0
+    while (found := CUT.search(text, last + PIECE)) is not None:
+        last = found.start()
+        cuts.append(last)
+    return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)], strict=True)]
+
+
 class TokenTree:
     """The token count of a text that can be edited."""
 
     def __init__(self, text: str, count: Callable[[str], int]):
         self.count, self.encoded = count, 0
-        cuts, last = [0], 0
-        while (found := CUT.search(text, last + PIECE)) is not None:
-            last = found.start()
-            cuts.append(last)
-        self.pieces = [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)], strict=True)]
-        self.leaves = 1 << (len(self.pieces) - 1).bit_length()
-        empty = [0] * (self.leaves - len(self.pieces))
-        self.chars = [0] * self.leaves + [len(p) for p in self.pieces] + empty
-        self.tokens = [0] * self.leaves + [count(p) for p in self.pieces] + empty
+        pieces = cut(text)
+        self._build(pieces, [count(p) for p in pieces])
+
+    def _build(self, pieces: list[str], tokens: list[int]) -> None:
+        self.pieces = pieces
+        self.leaves = 1 << (len(pieces) - 1).bit_length()
+        empty = [0] * (self.leaves - len(pieces))
+        self.chars = [0] * self.leaves + [len(p) for p in pieces] + empty
+        self.tokens = [0] * self.leaves + tokens + empty
         for node in range(self.leaves - 1, 0, -1):
             self._add_up(node)
 
@@ -70,8 +79,14 @@ class TokenTree:
         last, _ = self._locate(min(end, size - 1)) if size else (0, 0)
         offset += start - max(0, start - 2)
         joined = "".join(self.pieces[first:last + 1])
-        self.pieces[first:last + 1] = [joined[:offset] + text + joined[offset + end - start:], *[""] * (last - first)]
-        self.encoded += len(self.pieces[first])
+        edited = joined[:offset] + text + joined[offset + end - start:]
+        self.encoded += len(edited)
+        if len(edited) > 2 * PIECE and len(parts := cut(edited)) > 1:
+            # Cut anew, so that later edits there stay cheap; the other pieces keep their counts.
+            known = self.tokens[self.leaves:self.leaves + len(self.pieces)]
+            self._build(self.pieces[:first] + parts + self.pieces[last + 1:], known[:first] + [self.count(p) for p in parts] + known[last + 1:])
+            return
+        self.pieces[first:last + 1] = [edited, *[""] * (last - first)]
         changed = set()
         for i in range(first, last + 1):
             node = i + self.leaves

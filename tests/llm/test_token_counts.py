@@ -35,6 +35,16 @@ def test_counts_follow_every_edit(vocabulary, monkeypatch):
             assert tree.total == len(encode(text)), (text, a, b, new)
 
 
+def test_many_insertions_at_one_place_stay_cheap(vocabulary):
+    with open(vocabulary, "rb") as file:
+        encode = token_counts.encoding(file.read()).encode_ordinary
+    tree = token_counts.TokenTree("a few words", lambda t: len(encode(t)))
+    for i in range(2000):
+        tree.replace(5, 5, f" and then {i:05d} more words were put in right here")
+    assert len(tree.text) > 80_000 and tree.total == len(encode(tree.text))
+    assert tree.encoded < 100 * len(tree.text) and max(map(len, tree.pieces)) <= 3 * token_counts.PIECE
+
+
 def test_rows(spark, vocabulary):
     rows = [(1, "one two three", [(0, 3, "ONE"), None, (4, 8, None)]), (2, None, [(0, 0, "new text")]), (3, "", None), (3, "", []),
             (None, "w " * 50_000, [(70_000, 70_001, "long")]), (4, "a b", [(None, 2, "x"), (-5, 99, "")])]
