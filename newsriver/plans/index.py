@@ -89,8 +89,13 @@ def keyword_term_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to six keywords per document, with their scores (lower is better)."""
-    return TX.keywords(_index(spark, data_dir), n=6)
+    """Up to six keywords per document, with their scores (lower is better).
+
+    A table ``stop_words``, if there is one, takes the place of the built-in list.
+    """
+    listed = exists(spark, table_path(data_dir, "stop_words"))
+    stop = [r[0] for r in read_table(spark, data_dir, "stop_words").select(F.lower("word")).collect()] if listed else None
+    return TX.keywords(_index(spark, data_dir), n=6, stopwords=stop)
 
 
 def keyword_facets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Tokens, sentences, term statistics and keywords."""
 
+import math
 import re
 
+import pytest
 
 from newsriver.operators import text as TX
 
@@ -72,3 +74,24 @@ def test_keywords_prefer_repeated_content_terms(spark):
     kws = TX.keywords(one(spark, text)).first().keywords
     assert kws and any("quantum" in k for k in kws[:3])
     assert all(not re.match(r"^(the|was)\b", k) for k in kws)
+
+
+def test_keyword_scores_worked_out_by_hand(spark):
+    # Both words occur once, in the only sentence, and have one neighbour: relatedness is 1 + 1 = 2,
+    # frequency and spread are 1, and position is ln(ln 3).  Only "Rates" has a capital, which adds 1 below.
+    position = math.log(math.log(3))
+    rates, rise = 2 * position / (1 + 1 / 2 + 1 / 2), 2 * position / (0 + 1 / 2 + 1 / 2)
+    expected = {"rates rise": rates * rise / (1 + rates + rise), "rates": rates / (1 + rates), "rise": rise / (1 + rise)}
+    found = TX.keywords(one(spark, "Rates rise.")).first()
+    assert found.keywords == ["rates rise", "rates", "rise"]
+    assert found.scores == pytest.approx([expected[k] for k in found.keywords])
+    assert TX.keywords(one(spark, "Rates rise."), stopwords=["rise"]).first().keywords == ["rates"]
+
+
+def test_stop_words_of_a_table(spark, tmp_path):
+    from newsriver.plans import index
+
+    one(spark, "Rates rise.").write.parquet(f"{tmp_path}/index_docs.parquet")
+    assert index.extract_keywords(spark, str(tmp_path)).first().keywords == ["rates rise", "rates", "rise"]
+    spark.createDataFrame([("Rates",)], "word string").write.parquet(f"{tmp_path}/stop_words.parquet")
+    assert index.extract_keywords(spark, str(tmp_path)).first().keywords == ["rise"]
