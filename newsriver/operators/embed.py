@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsriver.functions.text import word_runs
+from newsriver.functions.vectors import usable
 from newsriver.session import ship_package
 
 
@@ -224,3 +225,19 @@ def encode(df: DataFrame, text_col: str, spec: EncoderSpec = HASHING, out: str =
     if spec.kind == "onnx":
         return df.withColumn(out, onnx_vector(df, F.col(text_col), spec))
     raise ValueError(f"unknown encoder kind {spec.kind!r}")
+
+
+def encode_marked(df: DataFrame, text_col: str, spec: EncoderSpec, out: str = "vector") -> DataFrame:
+    """Like ``encode``, with the encoder's identity in the column's metadata, which Parquet files keep.
+
+    A text without tokens has no vector (NULL).
+    """
+    vector = F.when(usable(F.col(out), spec.dim), F.col(out)).alias(out, metadata={"encoder": spec.to_json()})
+    encoded = encode(df, text_col, spec, out)
+    return encoded.select(*[vector if c == out else c for c in encoded.columns])
+
+
+def encoder_of(df: DataFrame, vector_col: str = "vector") -> EncoderSpec | None:
+    """The encoder that a vector column is marked with, if any."""
+    held = df.schema[vector_col].metadata.get("encoder")
+    return EncoderSpec.from_json(held) if held else None

@@ -25,41 +25,51 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsriver.functions.vectors import unit, usable
+from newsriver.operators.embed import encoder_of
 from newsriver.session import ship_package
 
-HITS_SCHEMA = "query_id long, doc_id long, score double"
 
-
-def usable_vectors(df: DataFrame, id_col: str, vec_col: str, dims: int) -> DataFrame:
+def usable_vectors(df: DataFrame, id_col: str, vec_col: str, dims: int, *more: Column) -> DataFrame:
     """Rows whose vector is non-null, ``dims`` long, finite and not all zero."""
-    return df.filter(usable(F.col(vec_col), dims)).select(F.col(id_col), F.col(vec_col).alias("vector"))
+    return df.filter(usable(F.col(vec_col), dims)).select(F.col(id_col), F.col(vec_col).alias("vector"), *more)
+
+
+def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Places of the ``k`` highest scores, best first, ties to the smaller id."""
+    near = np.arange(len(scores))
+    if len(scores) > k:
+        near = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
+    return near[np.lexsort((ids[near], -scores[near]))][:k]
+
+
+def hit_rows(found: list[tuple]) -> pd.DataFrame:
+    """One row per hit from ``(query_id, doc_ids, scores)`` of each query."""
+    if not found:
+        return pd.DataFrame({"query_id": [], "doc_id": [], "score": []})
+    queries, ids, scores = zip(*found)
+    return pd.DataFrame({"query_id": np.repeat(queries, [len(x) for x in ids]), "doc_id": np.concatenate(ids), "score": np.concatenate(scores)})
 
 
 def _topk_kernel(k: int):
     def score(key, docs: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        found = []
         if docs.empty or queries.empty:
-            return pd.DataFrame({"query_id": [], "doc_id": [], "score": []})
+            return hit_rows(found)
         dmat = np.vstack(docs["vector"].to_numpy()).astype(np.float64)
         dnorm = np.sqrt((dmat * dmat).sum(axis=1))
         doc_ids = docs["doc_id"].to_numpy()
-        out_q, out_d, out_s = [], [], []
-        qv = queries["vector"].to_numpy()
-        qids = queries["query_id"].to_numpy()
-        for start in range(0, len(qids), 1024):
-            qmat = np.vstack(qv[start:start + 1024]).astype(np.float64)
-            qnorm = np.sqrt((qmat * qmat).sum(axis=1))
-            sims = (qmat @ dmat.T) / np.outer(qnorm, dnorm)
-            kk = min(k, sims.shape[1])
-            # Order by score descending, then doc id ascending, within this shard.
-            for row, qid in enumerate(qids[start:start + 1024]):
-                s = sims[row]
-                order = np.lexsort((doc_ids, -s))[:kk]
-                out_q.extend([qid] * len(order))
-                out_d.extend(doc_ids[order])
-                out_s.extend(s[order])
-        return pd.DataFrame({"query_id": np.asarray(out_q, dtype=np.int64),
-                             "doc_id": np.asarray(out_d, dtype=np.int64),
-                             "score": np.asarray(out_s, dtype=np.float64)})
+        for start in range(0, len(queries), 1024):
+            part = queries.iloc[start:start + 1024]
+            qmat = np.vstack(part["vector"].to_numpy()).astype(np.float64)
+            sims = (qmat @ dmat.T) / np.outer(np.sqrt((qmat * qmat).sum(axis=1)), dnorm)
+            for row, (i, qid) in enumerate(part["query_id"].items()):
+                ids, scores = doc_ids, sims[row]
+                if "known_at" in docs:
+                    known = docs["known_at"].to_numpy() <= part["asked_at"][i]
+                    ids, scores = ids[known], scores[known]
+                order = best(scores, ids, k)
+                found.append((qid, ids[order], scores[order]))
+        return hit_rows(found)
 
     return score
 
@@ -80,7 +90,8 @@ def blocked_top_k(queries: DataFrame, docs: DataFrame, k: int, doc_key: str | No
     of at most ``shard_cap`` rows and its probing queries into blocks of at
     most ``query_cap`` rows; each (shard, block) pair is one task, so task
     memory stays bounded however large either side grows.  Groups no query
-    probes are skipped.
+    probes are skipped.  If documents have a number ``known_at``, a query finds
+    only those for which it isn't above its own ``asked_at``.
     """
     ship_package(docs.sparkSession)
     if doc_key is None:
@@ -89,32 +100,53 @@ def blocked_top_k(queries: DataFrame, docs: DataFrame, k: int, doc_key: str | No
     else:
         docs = docs.withColumnRenamed(doc_key, "_grp")
         query_keys = query_keys.withColumnRenamed(doc_key, "_grp")
+    times = [["known_at"], ["asked_at"]] if "known_at" in docs.columns else [[], []]
     doc_sizes = docs.groupBy("_grp").agg(shard_count(F.count(F.lit(1)), shard_cap).alias("_subs"))
     query_sizes = query_keys.groupBy("_grp").agg(shard_count(F.count(F.lit(1)), query_cap).alias("_qbs"))
     sizes = doc_sizes.join(query_sizes, "_grp")
     shards = (docs.join(sizes, "_grp")
               .withColumn("_sub", F.pmod(F.xxhash64("doc_id"), F.col("_subs")))
-              .select("_grp", "_sub", "doc_id", "vector", F.explode(F.sequence(F.lit(0), F.col("_qbs") - 1)).alias("_qb")))
+              .select("_grp", "_sub", "doc_id", "vector", *times[0], F.explode(F.sequence(F.lit(0), F.col("_qbs") - 1)).alias("_qb")))
     probe = (query_keys.join(sizes, "_grp")
              .withColumn("_qb", F.pmod(F.xxhash64("query_id"), F.col("_qbs")))
              .select("query_id", "_grp", "_qb", F.explode(F.sequence(F.lit(0), F.col("_subs") - 1)).alias("_sub"))
              .join(queries, "query_id"))
     kernel = _topk_kernel(k)
     keys = ["_grp", "_sub", "_qb"]
-    local = (shards.select(*keys, "doc_id", "vector").groupBy(*keys)
-             .cogroup(probe.select(*keys, "query_id", "vector").groupBy(*keys))
-             .applyInPandas(kernel, HITS_SCHEMA))
-    w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("doc_id").asc())
+    local = (shards.select(*keys, "doc_id", "vector", *times[0]).groupBy(*keys)
+             .cogroup(probe.select(*keys, "query_id", "vector", *times[1]).groupBy(*keys))
+             .applyInPandas(kernel, f"query_id long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double"))
     # Each document sits in exactly one shard, so no (query, document) pair repeats.
-    ranked = local.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")
+    return ranked(local, k)
+
+
+def ranked(hits: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best hits of each query, ``(query_id, rank, doc_id, score)``; ties go to the smaller ``doc_id``."""
+    w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("doc_id").asc())
+    return (hits.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+            .select("query_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score"))
+
+
+def hit_lists(hits: DataFrame, name: str = "doc_ids") -> DataFrame:
+    """Each query's documents in rank order, ``(query_id, <name>)``."""
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "doc_id")))
+    return hits.groupBy("query_id").agg(F.transform(in_order, lambda h: h["doc_id"]).alias(name))
 
 
 def similarity_search(questions: DataFrame, index: DataFrame, k: int = 3, dims: int = 384,
-                      query_vec: str = "vector", doc_vec: str = "vector") -> DataFrame:
-    """Exact top-``k`` index documents per question by cosine, no filter or threshold."""
-    q = usable_vectors(questions, "query_id", query_vec, dims)
-    d = usable_vectors(index, "doc_id", doc_vec, dims)
+                      query_vec: str = "vector", doc_vec: str = "vector", known_at: str | None = None) -> DataFrame:
+    """Exact top-``k`` index documents per question by cosine, no filter or threshold.
+
+    With ``known_at``, the column that tells since when a document is there, a
+    question finds only documents known at or before its ``asked_at``.  Vectors
+    that are marked as made by different encoders are refused.
+    """
+    made_by = [encoder_of(questions, query_vec), encoder_of(index, doc_vec)]
+    if made_by[0] != made_by[1] and not (all(made_by) and made_by[0].same_space(made_by[1])):
+        raise ValueError("questions encoded by {} can't search vectors made by {}".format(*(e.name if e else "an unnamed encoder" for e in made_by)))
+    times = [[F.unix_micros(F.col(c)).alias(name)] if known_at else [] for c, name in (("asked_at", "asked_at"), (known_at, "known_at"))]
+    q = usable_vectors(questions, "query_id", query_vec, dims, *times[0])
+    d = usable_vectors(index, "doc_id", doc_vec, dims, *times[1])
     return blocked_top_k(q, d, k)
 
 
@@ -237,7 +269,7 @@ AGENT_TEMPLATE = """
 
 
 def build_context(questions: DataFrame, hits: DataFrame, index: DataFrame, sep: str = "\n\n") -> DataFrame:
-    """Per question: retrieved texts in rank order joined by ``sep`` (``""`` without hits) and ``n_docs``."""
+    """Per question: retrieved texts in rank order joined by ``sep`` (``""`` without hits), as a list too, and ``n_docs``."""
     texts = hits.join(index.select("doc_id", "text"), "doc_id")
     per_q = texts.groupBy("query_id").agg(
         F.sort_array(F.collect_list(F.struct("rank", "doc_id", "text"))).alias("_hits"))
@@ -246,7 +278,8 @@ def build_context(questions: DataFrame, hits: DataFrame, index: DataFrame, sep:
         "query_id",
         F.coalesce(F.size("_hits"), F.lit(0)).cast("int").alias("n_docs"),
         F.coalesce(F.array_join(F.transform("_hits", lambda h: h["text"]), sep), F.lit("")).alias("context"),
-        F.coalesce(F.transform("_hits", lambda h: h["doc_id"]), F.array().cast("array<long>")).alias("doc_ids"),
+        F.coalesce(F.transform("_hits", lambda h: h["doc_id"]), F.array()).alias("doc_ids"),
+        F.coalesce(F.transform("_hits", lambda h: h["text"]), F.array()).alias("texts"),
     )
 
 

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsriver.operators import embed as E
+from newsriver.operators import fulltext as FT
 from newsriver.operators import retrieval as R
 from newsriver.operators.generate import ChatModel, generate_answers as call_model
 from newsriver.operators.index import dedup_texts
 from newsriver.session import table_path, use_utc, work_path
+from newsriver.sources.bus import read_bus
 from newsriver.sources.sinks import saved
-from newsriver.sources.tables import exists, read_table, table_version
+from newsriver.sources.snapshots import newest, publish
+from newsriver.sources.tables import exists, read_table, read_table_stream, table_version
+from newsriver.streaming import live
 
 K = 3
 DIMS = 384
@@ -143,6 +147,79 @@ def build_agent_prompts(spark: SparkSession, data_dir: str, encoder: E.EncoderSp
             .select("conv_id", "turn", "doc_ids", prompt.alias("prompt")))
 
 
+def full_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match the words of each question (BM25), as a search store ranks its text fields."""
+    questions, index, path = _t(spark, data_dir, "questions"), _t(spark, data_dir, "index_docs"), work_path(spark, "full_text")
+    words = saved(FT.question_words(questions), f"{path}/words")
+    posted = saved(FT.postings(index, words), f"{path}/postings")
+    return FT.full_text_search(words, posted, index.count())
+
+
+def find_outdated_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions for which documents that arrived after they were asked are now among the three closest.
+
+    ``docs_then`` are the three closest when the question was asked.  Only
+    questions whose documents have changed are searched a second time.
+    """
+    questions, index, path = _t(spark, data_dir, "questions"), _t(spark, data_dir, "index_docs"), work_path(spark, "outdated")
+    now = saved(R.similarity_search(questions, index, k=K, dims=DIMS), f"{path}/now")
+    newer = (now.join(index.select("doc_id", "kafka_timestamp"), "doc_id").join(questions.select("query_id", "asked_at"), "query_id")
+             .filter(F.col("kafka_timestamp") > F.col("asked_at")).groupBy("query_id").agg(F.count(F.lit(1)).cast("int").alias("n_new")))
+    outdated = saved(R.hit_lists(now, "docs_now").join(newer, "query_id"), f"{path}/changed")
+    asked = questions.join(outdated.select("query_id"), "query_id", "left_semi")
+    then = R.hit_lists(R.similarity_search(asked, index, k=K, dims=DIMS, known_at="kafka_timestamp"), "docs_then")
+    return (outdated.join(then, "query_id", "left")
+            .select("query_id", F.coalesce("docs_then", F.array()).alias("docs_then"), "docs_now", "n_new"))
+
+
+def migrate_index_encoder(spark: SparkSession, data_dir: str, index_path: str | None = None, encoder: E.EncoderSpec | None = None) -> DataFrame:
+    """Give the whole index the vectors of another encoder, and show how each question's three documents change.
+
+    The new vectors are written as a new version of the index at ``index_path``,
+    which begins as a copy of the table ``index_docs``.  Readers keep the old
+    version until the new one and the comparison are complete.  The vector column
+    carries the encoder's identity, so questions encoded otherwise are refused.
+    Without ``encoder`` the pretrained one in ``encoder_files`` is used.
+    """
+    questions, path = _t(spark, data_dir, "questions"), work_path(spark, "encoder_change")
+    encoder = encoder or E.EncoderSpec.from_table(spark, table_path(data_dir, "encoder_files"), DIMS)
+    index_path = index_path or work_path(spark, "encoded_index")
+    number, folder = newest(spark, index_path)
+    old = spark.read.parquet(folder) if folder else _t(spark, data_dir, "index_docs")
+
+    def found(index: DataFrame, name: str) -> DataFrame:
+        made_by = E.encoder_of(index)
+        asked = E.encode_marked(questions, "question", made_by) if made_by else questions
+        return R.hit_lists(R.similarity_search(asked, index, k=K, dims=DIMS), name)
+
+    def write(folder: str) -> None:
+        E.encode_marked(old, "text", encoder).write.parquet(folder)
+        lists = (questions.select("query_id").join(found(old, "old_doc_ids"), "query_id", "left")
+                 .join(found(spark.read.parquet(folder), "new_doc_ids"), "query_id", "left"))
+        saved(lists.select("query_id", *[F.coalesce(c, F.array()).alias(c) for c in ("old_doc_ids", "new_doc_ids")]), path)
+
+    publish(spark, index_path, write, after=number)
+    return spark.read.parquet(path).withColumn("n_kept", F.size(F.array_intersect("old_doc_ids", "new_doc_ids")))
+
+
+def build_live_prompts(spark: SparkSession, data_dir: str, root: str | None = None, encoder: E.EncoderSpec | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Index bus articles and take questions as both arrive; each question's prompt holds the documents known when it was asked.
+
+    ``root`` is the folder of the index, the questions and the checkpoint.  A
+    later run under the same ``root`` reads only what is new.
+    """
+    use_utc(spark)
+    root = root or work_path(spark, "live")
+    encoder = encoder or E.EncoderSpec.from_table(spark, table_path(data_dir, "encoder_files"), DIMS)
+    records = read_bus(spark, table_path(data_dir, "bus_messages"), streaming=True, max_per_trigger=max_files_per_trigger)
+    questions = read_table_stream(spark, data_dir, "questions", max_files_per_trigger)
+    live.live_query(spark, records, questions, root, encoder, k=K).awaitTermination()
+    context = live.closest_documents(spark, root, K)
+    prompt = R.fill(R.DEFAULT_TEMPLATE, context=F.col("context"), question=F.col("question"))
+    return context.select("query_id", "texts", prompt.alias("prompt"))
+
+
 def _cells(spark: SparkSession, data_dir: str, encoder: str = "index_docs"):
     """The vector cells of the index: built once for each state of the table, then loaded.
 
@@ -205,6 +282,41 @@ r AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, do
 SELECT query_id, CAST(rank AS INTEGER) AS rank, doc_id, score FROM r WHERE rank <= 3
 """
 
+# Equivalent SQL: ten best documents per question by BM25.
+BM25_TOP10_SQL = """
+WITH t AS (SELECT doc_id, regexp_extract_all(lower(coalesce(text, '')), '[\\p{L}\\p{N}]+') AS words FROM index_docs),
+a AS (SELECT count(*) AS n_docs, avg(len(words)) AS mean_size FROM t),
+w AS (SELECT doc_id, len(words) AS size, unnest(words) AS word FROM t),
+f AS (SELECT doc_id, size, word, count(*) AS times FROM w GROUP BY ALL),
+n AS (SELECT word, count(*) AS n FROM f GROUP BY word),
+q AS (SELECT query_id, unnest(list_distinct(regexp_extract_all(lower(question), '[\\p{L}\\p{N}]+'))) AS word FROM questions),
+s AS (SELECT query_id, doc_id,
+             round(sum(ln(1 + (n_docs - n + 0.5) / (n + 0.5)) * times / (times + 1.2 * (0.25 + 0.75 * size / mean_size))), 6) AS score
+      FROM q JOIN f USING (word) JOIN n USING (word) CROSS JOIN a GROUP BY query_id, doc_id)
+SELECT query_id, CAST(row_number() OVER best AS INTEGER) AS rank, doc_id, score FROM s
+WINDOW best AS (PARTITION BY query_id ORDER BY score DESC, doc_id) QUALIFY rank <= 10
+"""
+
+# Equivalent SQL: questions whose three closest documents include later ones, with those of the time.
+OUTDATED_ANSWERS_SQL = """
+WITH q AS (SELECT query_id, asked_at, CAST(vector AS DOUBLE[]) AS v FROM questions
+           WHERE vector IS NOT NULL AND len(vector) = 384
+             AND list_bool_and(list_transform(vector, lambda x: x IS NOT NULL AND isfinite(x)))
+             AND list_bool_or(list_transform(vector, lambda x: x <> 0))),
+d AS (SELECT doc_id, kafka_timestamp, CAST(vector AS DOUBLE[]) AS v FROM index_docs
+      WHERE vector IS NOT NULL AND len(vector) = 384
+        AND list_bool_and(list_transform(vector, lambda x: x IS NOT NULL AND isfinite(x)))
+        AND list_bool_or(list_transform(vector, lambda x: x <> 0))),
+s AS (SELECT query_id, doc_id, kafka_timestamp > asked_at AS later,
+             list_inner_product(q.v, d.v) / (sqrt(list_inner_product(q.v, q.v)) * sqrt(list_inner_product(d.v, d.v))) AS score
+      FROM q CROSS JOIN d),
+r AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc_id) AS now,
+             row_number() OVER (PARTITION BY query_id, later ORDER BY score DESC, doc_id) AS past FROM s)
+SELECT query_id, coalesce(list(doc_id ORDER BY past) FILTER (NOT later AND past <= 3), []) AS docs_then,
+       list(doc_id ORDER BY now) FILTER (now <= 3) AS docs_now, CAST(count(*) FILTER (later AND now <= 3) AS INTEGER) AS n_new
+FROM r GROUP BY query_id HAVING n_new > 0
+"""
+
 # Equivalent SQL: the conversation so far as role-prefixed lines, per message.
 CHAT_HISTORY_SQL = """
 WITH m AS (SELECT DISTINCT ON (conv_id, turn) conv_id, turn, role, text FROM chat_turns)
