@@ -153,12 +153,14 @@ def similarity_search(questions: DataFrame, index: DataFrame, k: int = 3, dims:
 # --- cells for approximate search ---------------------------------------------------------------
 
 def build_cells(index: DataFrame, dims: int = 384, seed: int = 42, max_iter: int = 20,
-                n_cells: int | None = None):
+                n_cells: int | None = None, fit_per_cell: int = 256):
     """Cluster unit document vectors into ``ceil(sqrt(n))`` cells with k-means.
 
     Returns ``(assignments, centroids)``: ``(doc_id, cell)`` and
     ``(cell, centroid)``, where a centroid is the mean of its members' unit
-    vectors.  After k-means every document is assigned once more to the
+    vectors.  K-means is fitted on about ``fit_per_cell`` vectors for each cell,
+    or on all if there are fewer, so that its rounds cost no more than one pass
+    over a large table.  After k-means every document is assigned once more to the
     member mean with the highest cosine, so it sits in its nearest cell.
     Both results are materialized (they are read by every search that
     follows); they hold one small row per document and per cell.
@@ -175,7 +177,9 @@ def build_cells(index: DataFrame, dims: int = 384, seed: int = 42, max_iter: int
     c = n_cells or max(1, math.ceil(math.sqrt(n)))
     km = KMeans(k=c, seed=seed, maxIter=max_iter, tol=1e-4, featuresCol="features", predictionCol="cell",
                 initMode="k-means||")
-    model = km.fit(unit.select(array_to_vector("unit").alias("features")))
+    share = min(1.0, fit_per_cell * c / n)
+    sample = unit.filter(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) < F.lit(share * (1 << 30)))
+    model = km.fit(sample.select(array_to_vector("unit").alias("features")))
     assigned = model.transform(unit.select("doc_id", "unit", array_to_vector("unit").alias("features")))
     means = _mean_centroids(assigned.select("doc_id", "unit", "cell"))
     final = (nearest_cells(unit.select("doc_id", F.col("unit").alias("vector")), means, 1, "doc_id")

@@ -31,10 +31,11 @@ def test_blocked_search_matches_numpy(spark):
         assert abs(r.score - sims[r.query_id, r.doc_id]) < 1e-9
 
 
-def test_cells_and_recall(spark, sf001):
-    index = spark.read.parquet(f"{sf001}/index_docs.parquet")
-    questions = spark.read.parquet(f"{sf001}/questions.parquet")
-    cells, centroids = R.build_cells(index)
+@pytest.mark.parametrize("folder,fit_per_cell", [("sf0.01", 256), ("sf0.1", 12)])
+def test_cells_and_recall(spark, data_root, folder, fit_per_cell):
+    index = spark.read.parquet(f"{data_root}/{folder}/index_docs.parquet")
+    questions = spark.read.parquet(f"{data_root}/{folder}/questions.parquet")
+    cells, centroids = R.build_cells(index, fit_per_cell=fit_per_cell)
     cell_of = {r.doc_id: r.cell for r in cells.collect()}
     cents = {r.cell: np.asarray(r.centroid) for r in centroids.collect()}
     keys = sorted(cents)
