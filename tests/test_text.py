@@ -4,6 +4,7 @@ import math
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from newsriver.operators import text as TX
 
@@ -88,6 +89,14 @@ def test_keyword_scores_worked_out_by_hand(spark):
     assert TX.keywords(one(spark, "Rates rise."), stopwords=["rise"]).first().keywords == ["rates"]
 
 
+def test_keywords_are_found_without_a_row_for_each_word(spark):
+    docs = spark.range(100).select("id", F.concat(F.lit("Rates rise. Number "), "id").alias("text"))
+    found = TX.with_keywords(docs)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not any(step in plan for step in ("Window", "Generate", "Aggregate", "Join", "Repartition"))
+    assert {r.id: r.keywords[0] for r in found.collect()}.keys() == set(range(100))
+
+
 def test_stop_words_of_a_table(spark, tmp_path):
     from newsriver.plans import index
 
