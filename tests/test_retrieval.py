@@ -1,6 +1,9 @@
 """Exact and approximate search, context, prompts and chat history."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,6 +34,30 @@ def test_blocked_search_matches_numpy(spark):
         assert abs(r.score - sims[r.query_id, r.doc_id]) < 1e-9
 
 
+def test_memory_of_a_search_task_is_bounded():
+    rng = np.random.default_rng(3)
+    vectors = lambda n: pa.array(list(rng.normal(size=(n, 4)).astype(np.float32)))
+    docs = pa.table({"doc_id": pa.array(range(8000)), "vector": vectors(8000)})
+    queries = pa.table({"query_id": pa.array(range(3000)), "vector": vectors(3000)})
+    kernel = R._topk_kernel(3, pa.schema({"query_id": pa.int64(), "doc_id": pa.int64(), "score": pa.float64()}))
+    tracemalloc.start()
+    found = kernel(docs, queries)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.num_rows == 9000
+    # All similarities at once would take 192 MB.
+    assert peak < 80e6
+
+
+def test_equal_vectors_are_ranked_by_id(spark):
+    rng = np.random.default_rng(5)
+    vector = rng.normal(size=384).astype(np.float32).tolist()
+    d = spark.createDataFrame([(i, vector) for i in range(101)], "doc_id long, vector array<float>")
+    q = spark.createDataFrame([(i, rng.normal(size=384).astype(np.float32).tolist()) for i in range(7)], "query_id long, vector array<float>")
+    got = R.blocked_top_k(q, d, 3, shard_cap=40).collect()
+    assert sorted((r.query_id, r.rank, r.doc_id) for r in got) == [(i, rank, rank - 1) for i in range(7) for rank in (1, 2, 3)]
+
+
 @pytest.mark.parametrize("folder,fit_per_cell", [("sf0.01", 256), ("sf0.1", 12)])
 def test_cells_and_recall(spark, data_root, folder, fit_per_cell):
     index = spark.read.parquet(f"{data_root}/{folder}/index_docs.parquet")
