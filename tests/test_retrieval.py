@@ -49,6 +49,21 @@ def test_memory_of_a_search_task_is_bounded():
     assert peak < 80e6
 
 
+def test_search_needs_little_more_memory_than_its_documents():
+    rng = np.random.default_rng(3)
+    vectors = lambda n: pa.FixedSizeListArray.from_arrays(pa.array(rng.normal(size=n * 384).astype(np.float32)), 384)
+    docs = pa.table({"doc_id": pa.array(range(8000)), "vector": vectors(8000)})
+    queries = pa.table({"query_id": pa.array(range(500)), "vector": vectors(500)})
+    kernel = R._topk_kernel(3, pa.schema({"query_id": pa.int64(), "doc_id": pa.int64(), "score": pa.float64()}))
+    tracemalloc.start()
+    found = kernel(docs, queries)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.num_rows == 1500
+    # The documents themselves take 12 MB.
+    assert peak < 40e6
+
+
 def test_equal_vectors_are_ranked_by_id(spark):
     rng = np.random.default_rng(5)
     vector = rng.normal(size=384).astype(np.float32).tolist()
