@@ -66,3 +66,19 @@ def test_encoder_spec_round_trip():
     spec = E.EncoderSpec(name="x", dim=8)
     assert E.EncoderSpec.from_json(spec.to_json()) == spec
     assert not spec.same_space(E.HASHING)
+
+
+def test_few_texts_are_tokenized_at_a_time():
+    from types import SimpleNamespace
+
+    from newsriver.operators.embed import token_ids
+
+    sizes = []
+
+    def encode_batch(texts):
+        sizes.append(len(texts))
+        return [SimpleNamespace(ids=[len(t)]) for t in texts]
+
+    texts = ["x" * (i % 7) for i in range(1000)]
+    assert list(token_ids(SimpleNamespace(encode_batch=encode_batch), texts)) == [[len(t)] for t in texts]
+    assert max(sizes) <= 100
