@@ -70,3 +70,12 @@ def test_model_round_trip_and_accuracy(spark, sf001, tmp_path):
 def test_to_features_flattens_nested(spark):
     df = spark.createDataFrame([([[1.0, 2.0], [3.0]],)], "v array<array<float>>")
     assert C.to_features(df, "v").first().features.toArray().tolist() == [1.0, 2.0, 3.0]
+
+
+def test_training_doesnt_depend_on_many_small_parts(spark):
+    """Each part sends a gradient as large as the network in every round, so a few rows aren't trained in 100 parts."""
+    rows = spark.range(0, 300, 1, 100)
+    few = C.in_few_parts(rows)
+    assert few.rdd.getNumPartitions() == 12 and few.count() == few.distinct().count() == 300
+    assert C.in_few_parts(spark.range(0, 300, 1, 3)).rdd.getNumPartitions() == 3
+    assert C.in_few_parts(rows, part_rows=10).rdd.getNumPartitions() == 30
