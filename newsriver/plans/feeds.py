@@ -76,15 +76,6 @@ def collect_atom_feed(spark: SparkSession, data_dir: str, landing: str | None =
     return rows.select("request_id", "entry_pos", "term", *ARTICLE_FIELDS)
 
 
-def news_articles_due(requests: DataFrame, pages: DataFrame, backlog: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The due news fetches whose page is usable, and their items, numbered after the backlog."""
-    due = FD.due_news_fetches(requests, ledger).select("feed", "fetch_date", "request_id")
-    fetched = FD.news_page_articles(due.join(FD.usable_pages(pages, atom=False).drop("feed"), "request_id"))
-    base = F.coalesce(backlog.select(F.max("seq")).scalar(), F.lit(0))
-    items = FD.number_after(FD.explode_articles(fetched, "item_pos"), base, ["fetch_date", "feed"], "item_pos")
-    return fetched.select("feed", "fetch_date"), items
-
-
 def collect_news(spark: SparkSession, requests: DataFrame, pages: DataFrame, backlog_path: str, ledger_path: str) -> DataFrame:
     """Append the articles of due news fetches to the backlog, then record these fetches in the ledger.
 
@@ -92,20 +83,20 @@ def collect_news(spark: SparkSession, requests: DataFrame, pages: DataFrame, bac
     ledger entry left its articles in such a folder; they don't count when the
     next run numbers its own, and are replaced by them.  Nothing else is ever
     rewritten.  A failed page leaves its day due; a good page without items
-    doesn't.
+    doesn't.  A run that finds nothing new doesn't read the backlog.
     """
-    stored = spark.read.parquet(backlog_path)
-    ledger = spark.read.parquet(ledger_path)
-    unfinished = FD.due_news_fetches(requests, ledger).select("feed", "fetch_date")
-    backlog = stored.join(unfinished, ["feed", "fetch_date"], "left_anti")
-    fetched, items = news_articles_due(requests, pages, backlog, ledger)
-    run = work_path(spark, "news_collected")
-    items.select("seq", "request_id", "item_pos", "fetch_date", "feed", *ARTICLE_FIELDS).write.parquet(run + "/articles")
-    fetched.write.parquet(run + "/fetched")
-    new = spark.read.parquet(run + "/articles")
-    sinks.write_partitioned(new.select("seq", *ARTICLE_FIELDS, "fetch_date", "feed"), backlog_path, "fetch_date", "feed")
-    sinks.append_rows(spark.read.parquet(run + "/fetched").select("feed", "fetch_date", F.current_timestamp().alias("recorded_at")), ledger_path)
-    return new
+    due = FD.due_news_fetches(requests, spark.read.schema("feed string, fetch_date date").parquet(ledger_path)).select("feed", "fetch_date", "request_id")
+    # Saved, so that each page is parsed once.
+    fetched = sinks.saved(FD.news_page_articles(due.join(FD.usable_pages(pages, atom=False).drop("feed"), "request_id")), work_path(spark, "news_collected"))
+    base = 0
+    if anything := not fetched.isEmpty():
+        stored = spark.read.schema("seq long, fetch_date date, feed string").parquet(backlog_path)
+        base = stored.join(due, ["feed", "fetch_date"], "left_anti").agg(F.max("seq")).first()[0] or 0
+    new = FD.number_after(FD.explode_articles(fetched, "item_pos"), F.lit(base), ["fetch_date", "feed"], "item_pos")
+    if anything:
+        sinks.write_partitioned(new.select("seq", *ARTICLE_FIELDS, "fetch_date", "feed"), backlog_path, "fetch_date", "feed")
+        sinks.append_rows(fetched.select("feed", "fetch_date", F.current_timestamp().alias("recorded_at")), ledger_path)
+    return new.select("seq", "request_id", "item_pos", "fetch_date", "feed", *ARTICLE_FIELDS)
 
 
 def open_backlog(spark: SparkSession, data_dir: str, backlog_path: str, ledger_path: str) -> None:
@@ -135,12 +126,15 @@ def collect_news_day_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backlog after the daily collection has run on every day with news requests, each day twice."""
     root = work_path(spark, "news_by_day")
     open_backlog(spark, data_dir, root + "/backlog", root + "/ledger")
-    requests, pages = _t(spark, data_dir, "feed_requests"), _t(spark, data_dir, "feed_pages")
-    day = F.to_date("requested_at")
-    days = [r.day for r in requests.filter(F.col("feed") != FD.ATOM_FEED).select(day.alias("day")).distinct().orderBy("day").collect()]
-    for today in days:
+    news = _t(spark, data_dir, "feed_requests").filter(F.col("feed") != FD.ATOM_FEED).withColumn("day", F.to_date("requested_at"))
+    # The pages by the day they were asked for, so that a day's run reads only its own.
+    asked = news.select("request_id", "day").distinct()
+    pages = _t(spark, data_dir, "feed_pages").filter(F.col("feed") != FD.ATOM_FEED).join(asked, "request_id")
+    sinks.write_partitioned(pages, root + "/pages", "day")
+    pages = spark.read.schema(pages.schema).parquet(root + "/pages")
+    for today in [r.day for r in news.select("day").distinct().orderBy("day").collect()]:
         for _ in range(2):
-            collect_news(spark, requests.filter(day == today), pages, root + "/backlog", root + "/ledger")
+            collect_news(spark, news.filter(F.col("day") == today).drop("day"), pages.filter(F.col("day") == today).drop("day"), root + "/backlog", root + "/ledger")
     return spark.read.parquet(root + "/backlog").select("seq", "fetch_date", *ARTICLE_FIELDS)
 
 
