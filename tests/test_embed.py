@@ -82,3 +82,25 @@ def test_few_texts_are_tokenized_at_a_time():
     texts = ["x" * (i % 7) for i in range(1000)]
     assert list(token_ids(SimpleNamespace(encode_batch=encode_batch), texts)) == [[len(t)] for t in texts]
     assert max(sizes) <= 100
+
+
+def test_vectors_come_in_pieces_and_long_texts_in_small_runs():
+    from types import SimpleNamespace
+
+    import pyarrow as pa
+
+    from newsriver.operators import encoder
+
+    held = []
+
+    def run(_, feeds):
+        held.append(feeds["input_ids"].size)
+        return [np.repeat(feeds["input_ids"][..., None], 2, axis=2).astype(np.float32)]
+
+    # A made-up encoder: a text is a number of tokens, all with the id 3.
+    tokenizer = SimpleNamespace(encode_batch=lambda texts: [SimpleNamespace(ids=[3] * int(t or 0)) for t in texts])
+    model = SimpleNamespace(run=run, get_inputs=lambda: [SimpleNamespace(name="input_ids")])
+    texts = [str(i % 7 * 300) for i in range(1000)] + [None]
+    pieces = list(encoder.vectors([pa.array(texts)], tokenizer, model, 2, 512, 32))
+    assert max(map(len, pieces)) <= 256 and max(held) <= 4096
+    assert [v for piece in pieces for v in piece.to_pylist()] == [[3.0, 3.0] if int(t or 0) else [0.0, 0.0] for t in texts]
